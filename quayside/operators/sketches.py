@@ -1,0 +1,74 @@
+"""Heavy hitters in one bounded-memory pass (Misra-Gries summaries).
+
+Each task folds its rows into a summary of at most ``k`` counters, batch by
+batch: the batch is counted with pandas, merged into the running summary, and
+if more than ``k`` counters remain, the (k+1)-th largest count is subtracted
+from all of them and non-positive ones are dropped. A summary under-counts any
+item by at most n/(k+1), where n is the rows it has seen, and it never invents
+an item. Summing the per-task summaries keeps that bound for the whole input:
+at most N/(k+1). Only the summaries (k rows per task) are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, n long, seen long"
+
+
+def _merge_reduce(summary: pd.Series, k: int) -> pd.Series:
+    if len(summary) <= k:
+        return summary
+    cut = summary.nlargest(k + 1).iloc[-1]
+    reduced = summary - cut
+    return reduced[reduced > 0]
+
+
+def misra_gries(items: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-task summaries of ``column``: (item, under-counted n, rows seen by the task).
+
+    A row with a null item is emitted once per task to carry the task's row
+    count.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for b in batches:
+            col = b[column]
+            seen += len(col)
+            counts = col.value_counts(sort=False)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            summary = _merge_reduce(summary, k)
+        out = pd.DataFrame({"item": summary.index.astype(str), "n": summary.values.astype("int64")})
+        out["seen"] = 0
+        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [0], "seen": [seen]})], ignore_index=True)
+
+    return items.select(column).mapInPandas(fold, _SUMMARY_SCHEMA)
+
+
+def approx_top_payloads(archive: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Payloads carrying at least ``support`` of all non-null messages, approximately.
+
+    With ``k = ceil(1/error)`` counters per task, each reported count is at
+    most ``error * N`` below the truth. A payload is reported when its summed
+    summary count reaches ``support * N``; so every payload at or above
+    ``support + error`` is found and none below ``support`` is reported.
+    """
+    import math
+
+    k = math.ceil(1.0 / error)
+    rows = archive.where(F.col("value").isNotNull()).select(F.sha2("value", 256).alias("payload_sha256"))
+    # One grouped pass over the summaries; the null item carries the row total,
+    # and both uses below read the same exchange.
+    merged = misra_gries(rows, "payload_sha256", k).groupBy("item").agg(
+        F.sum("n").alias("messages"), F.sum("seen").alias("seen")
+    )
+    total = merged.where(F.col("item").isNull()).select("seen").scalar()
+    return merged.where(F.col("item").isNotNull() & (F.col("messages") >= F.lit(support) * total)).select(
+        F.col("item").alias("payload_sha256"), "messages", (F.col("messages") / total).alias("share")
+    )
