@@ -358,3 +358,11 @@ def keyed_hot_keys(archive: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("key_rank") <= k)
         .select("topic", "key_rank", "key", "messages", "partitions")
     )
+
+
+KEYED_TOPIC_HOT_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, key FROM topic_messages WHERE key IS NOT NULL),
+c AS (SELECT topic, key, count(*) AS messages, CAST(count(DISTINCT partition) AS INTEGER) AS partitions FROM d GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key) AS INTEGER) AS key_rank FROM c)
+SELECT topic, key_rank, key, messages, partitions FROM r WHERE key_rank <= 10
+"""

@@ -202,3 +202,9 @@ def send_to_land_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_versions(_messages(spark, data_dir))
+
+
+ARCHIVE_TIME_RANGE_EXTRACT_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM topic_messages
+WHERE timestamp >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-03-11 00:00:00+00'
+"""
