@@ -10,14 +10,18 @@ Each payload gets a status:
 * ``ok``: otherwise. Fields match by exact, case-sensitive name; a missing
   field or JSON null gives null; a repeated name takes its last value.
 
-Everything runs as JVM expressions. The text is parsed once into a VARIANT
-(strict JSON; the last of repeated keys wins). Spark's JSON readers stop after
-the first value and ignore what follows, so "exactly one value" is checked
-separately on a skeleton of the text: string literals are replaced by a
-placeholder and white space is removed, leaving only structure. The brackets
-of the skeleton must form one group: a regular expression decides this for
-nesting up to ``_FAST_DEPTH`` levels, and an exact walk over the brackets
-decides deeper ones.
+Everything runs as JVM expressions inside whole-stage code generation. Spark's
+JSON readers stop after the first value and ignore what follows, so "exactly
+one object" is checked by parsing the text wrapped as an array: ``[text]``
+must hold exactly one element, and ``[text,0]`` must hold a second one. The
+first fails when anything but white space follows the object, except text
+starting with ``]``, which closes the array early; the second catches that
+case. The object itself is the first element of ``[text]``, parsed into a
+VARIANT (strict JSON; the last of repeated keys wins).
+
+Classification and decoding end in a one-row ``inline`` generator. Filters on
+the results (such as ``status = 'ok'``) then stay above the decoder instead of
+being pushed into it, where they would repeat the parse for every condition.
 """
 
 from __future__ import annotations
@@ -33,30 +37,8 @@ EMPTY = "empty"
 
 PROFILE_FIELDS = ("name", "gender", "email", "job_title")
 
-# A JSON string literal, written with possessive quantifiers so that very long
-# strings do not exhaust the regex engine's stack.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Insignificant white space in JSON.
-_JSON_SPACE = "[ \\t\\r\\n]+"
-
-
-def _balanced(depth: int) -> str:
-    """Regex for one bracket group nested at most ``depth`` levels (possessive, no backtracking).
-
-    Bracket kinds are not paired: within the parsed first value they already
-    match, and only the depth decides where that value ends.
-    """
-    group = r"[\[{][\]}]"
-    for _ in range(depth - 1):
-        group = rf"[\[{{](?:{group})*+[\]}}]"
-    return f"(?:{group})"
-
-
-# Bracket skeletons nested up to this depth are decided by a regular
-# expression; deeper ones by an exact walk over the brackets.
-_FAST_DEPTH = 8
-_ONE_GROUP = "^" + _balanced(_FAST_DEPTH) + "$"
-_GROUP_PREFIX = "^" + _balanced(_FAST_DEPTH)
+# The text starts with a JSON object (after insignificant white space).
+_OPENS_OBJECT = r"^[ \t\r\n]*\{"
 
 
 def enable_duplicate_keys(spark: SparkSession) -> None:
@@ -73,60 +55,49 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def skeleton(text: Column) -> Column:
-    """The JSON text with every string literal replaced by ``S`` and white space removed."""
-    return F.regexp_replace(F.regexp_replace(text, _JSON_STRING, "S"), _JSON_SPACE, "")
-
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator, so later filters are not pushed below it."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
-def _bracket_step(c: Column) -> Column:
-    return F.when(c.isin("{", "["), 1).otherwise(-1)
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy decoding.
 
-def _walk_has_extra(brackets: Column) -> Column:
-    """Exact check at any depth: does a bracket follow the point where depth first returns to zero?"""
-    walk = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"), F.lit(False).alias("extra")),
-        lambda acc, c: F.struct(
-            (acc["depth"] + _bracket_step(c)).alias("depth"),
-            (acc["closed"] | ((acc["depth"] + _bracket_step(c)) == 0)).alias("closed"),
-            (acc["extra"] | acc["closed"]).alias("extra"),
-        ),
-    )
-    return walk["extra"]
-
-
-def single_json_object(sk: Column) -> Column:
-    """True when a skeleton (see ``skeleton``) is one JSON object with nothing after it.
-
-    Assumes the text starts with a parsable JSON value; it decides whether that
-    value is an object and whether anything follows it.
+    A large input already arrives in many splits and is left alone; a table
+    held in a few large files (one row group is one task) would otherwise be
+    decoded by one or two tasks.
     """
-    brackets = F.regexp_replace(sk, r"[^\[\]{}]", "")
-    decided = (
-        F.when(brackets.rlike(_ONE_GROUP), F.lit(True))
-        .when(brackets.rlike(_GROUP_PREFIX), F.lit(False))
-        .otherwise(~_walk_has_extra(brackets))
-    )
-    return sk.startswith("{") & sk.endswith("}") & decided
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def with_payload_object(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_obj`` (variant of the payload object, or null) and ``_empty``.
 
     ``_obj`` is set only when the bytes are valid UTF-8 holding exactly one
-    JSON object. The text, its parse and its skeleton are separate columns so
-    that each is computed once per row.
+    JSON object and nothing after it but white space.
     """
+    df = spread_for_cpu(df)
     v = F.col(value)
+    text = F.col("_text")
     staged = (
         df.withColumn("_empty", v.isNull() | (F.octet_length(v) == 0))
         .withColumn("_text", utf8_text(v))
-        .withColumn("_parsed", F.try_parse_json("_text"))
-        .withColumn("_sk", F.when(F.col("_parsed").isNotNull(), skeleton(F.col("_text"))))
+        .withColumn("_one", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+        .withColumn("_two", F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    )
+    single = (
+        text.rlike(_OPENS_OBJECT)
+        & F.col("_one").isNotNull()
+        & F.try_variant_get("_one", "$[1]", "variant").isNull()
+        & F.try_variant_get("_two", "$[1]", "variant").isNotNull()
     )
-    is_object = F.coalesce(F.col("_parsed").isNotNull() & single_json_object(F.col("_sk")), F.lit(False))
-    return staged.withColumn("_obj", F.when(is_object, F.col("_parsed"))).drop("_text", "_parsed", "_sk")
+    obj = F.when(F.coalesce(single, F.lit(False)), F.variant_get("_one", "$[0]", "variant"))
+    return fence(staged.withColumn("_obj", obj).drop("_text", "_one", "_two"))
 
 
 def field_kind(variant: Column, field: str) -> Column:
@@ -165,7 +136,7 @@ def classify(
     ok = F.col("status") == OK
     for f in fields:
         staged = staged.withColumn(f, F.when(ok, string_field(obj, f)))
-    return staged.drop("_obj", "_empty")
+    return fence(staged.drop("_obj", "_empty"))
 
 
 def decode_profiles(df: DataFrame) -> DataFrame:

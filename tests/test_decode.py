@@ -44,6 +44,12 @@ AWKWARD = [
     b"name=Ana,email=a@x.test",
     b'{"job_title": "' + ("Engineer " * 3000).encode() + b'"}',
     b'{}',
+    b'{"name": "Ana"},0]',
+    b'{"name": "Ana"}],[0',
+    b'{"name": "Ana"}, null',
+    b'{"name": "Ana"}\x00',
+    b'  \t{"name": "]"}\r\n',
+    b'{"a": [{"b": "}{"}]}',
 ]
 
 
