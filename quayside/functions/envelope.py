@@ -37,12 +37,21 @@ def envelope(df: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message id.
-
-    Rows that share an id are copies of the same message, so any copy serves.
-    ``dropDuplicates`` plans as a partial (map-side) aggregate followed by a
-    shuffle on the id, so only one copy per id per task crosses the network.
+    """One row per message id, for counting.
+
+    Rows that share an id are copies of one message (files read twice, log
+    shipping), so they are equal in every column and ``distinct`` keeps one
+    per id. It plans as a hash aggregate with a map-side partial step, so one
+    copy per id per task crosses the network. Callers project the few columns
+    they need (digests and lengths rather than payloads) before calling it.
+    For an output that must hold exactly one row per id whatever the copies
+    contain, use ``one_row_per_id``.
     """
+    return df.distinct()
+
+
+def one_row_per_id(df: DataFrame) -> DataFrame:
+    """Exactly one row per message id, any copy."""
     return df.dropDuplicates(MESSAGE_ID)
 
 

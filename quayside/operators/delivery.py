@@ -20,8 +20,8 @@ SEND_ID = ["run_id", "seq"]
 
 
 def distinct_sends(send_log: DataFrame) -> DataFrame:
-    """One row per send; copies of a log row are dropped."""
-    return send_log.dropDuplicates(SEND_ID)
+    """One row per send: repeated log rows are equal copies, so ``distinct`` (a hash aggregate) keeps one."""
+    return send_log.distinct()
 
 
 def delivery_report(send_log: DataFrame, landed: DataFrame) -> DataFrame:
@@ -31,14 +31,11 @@ def delivery_report(send_log: DataFrame, landed: DataFrame) -> DataFrame:
     sends are matched and the rest are missing. Landed messages that no send
     explains are ignored.
     """
-    sends = distinct_sends(send_log.select(*SEND_ID, "topic", "value", "partition", "error")).withColumn(
-        "_h", F.sha2("value", 256)
-    )
+    sends = distinct_sends(send_log.select(*SEND_ID, "topic", F.sha2("value", 256).alias("_h"), "partition", "error"))
     per_payload_sent = sends.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_s"))
     per_payload_landed = (
-        distinct_messages(landed.select(*MESSAGE_ID, "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("topic", F.sha2("value", 256).alias("_h"))
+        distinct_messages(landed.where(F.col("value").isNotNull()).select(*MESSAGE_ID, F.sha2("value", 256).alias("_h")))
+        .groupBy("topic", "_h")
         .agg(F.count(F.lit(1)).alias("_l"))
     )
     matched = (
@@ -136,9 +133,9 @@ FROM producer_runs r LEFT JOIN a ON r.run_id = a.run_id
 
 def resend_detection(send_log: DataFrame) -> DataFrame:
     """Payloads sent two or more times to a topic, delivered or not."""
-    sends = distinct_sends(send_log.select(*SEND_ID, "topic", "value", "sent_at"))
+    sends = distinct_sends(send_log.select(*SEND_ID, "topic", F.sha2("value", 256).alias("payload_sha256"), "sent_at"))
     return (
-        sends.groupBy("topic", F.sha2("value", 256).alias("payload_sha256"))
+        sends.groupBy("topic", "payload_sha256")
         .agg(
             F.count(F.lit(1)).alias("sends"),
             F.count_distinct("run_id").alias("runs"),
@@ -167,17 +164,13 @@ def _sends_matched_to_landings(send_log: DataFrame, landed: DataFrame) -> DataFr
     runs in two levels (see ``row_number_in_group``) and the pairing itself is
     an equi-join on (topic, partition, digest, rank).
     """
-    sends = (
-        distinct_sends(send_log.select(*SEND_ID, "topic", "value", "partition", "sent_at"))
-        .where(F.col("partition").isNotNull())
-        .withColumn("_h", F.sha2("value", 256))
-        .drop("value")
+    sends = distinct_sends(
+        send_log.where(F.col("partition").isNotNull()).select(
+            *SEND_ID, "topic", "partition", "sent_at", F.sha2("value", 256).alias("_h")
+        )
     )
-    lands = (
-        distinct_messages(landed.select(*MESSAGE_ID, "value", "timestamp"))
-        .where(F.col("value").isNotNull())
-        .withColumn("_h", F.sha2("value", 256))
-        .drop("value")
+    lands = distinct_messages(
+        landed.where(F.col("value").isNotNull()).select(*MESSAGE_ID, "timestamp", F.sha2("value", 256).alias("_h"))
     )
     key = ["topic", "partition", "_h"]
     s = row_number_in_group(sends, key, hour_bucket("sent_at"), ["sent_at", *SEND_ID], "_i")

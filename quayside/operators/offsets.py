@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.envelope import MESSAGE_ID, distinct_messages
+from quayside.functions.envelope import MESSAGE_ID, distinct_messages, one_row_per_id
 
 # Width of an offset bucket: at most this many distinct offsets are ordered together.
 OFFSET_BUCKET = 1 << 20
@@ -132,16 +132,25 @@ FROM l WHERE "offset" > prev + 1
 def duplicate_envelopes(archive: DataFrame) -> DataFrame:
     """Message ids held by more than one row, flagging copies that disagree.
 
-    Rows are compared on key, value, timestamp and timestampType with null
-    equal to null: the copies conflict when more than one distinct combination
-    occurs. Distinct combinations are counted on a hash-free exact tuple.
+    Rows are compared on key, value, timestamp and timestampType, bytes
+    exactly and null equal to null: the copies conflict when more than one
+    distinct combination occurs. Copies are counted first on the ids alone, so
+    payloads are shuffled only for the few ids that have copies.
     """
+    copies = (
+        archive.groupBy(*MESSAGE_ID)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
     content = F.struct("key", "value", "timestamp", "timestampType")
-    per_version = archive.groupBy(*MESSAGE_ID, content.alias("_content")).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = per_version.groupBy(*MESSAGE_ID).agg(
-        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions")
+    versions = (
+        archive.join(copies.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+        .select(*MESSAGE_ID, content.alias("_content"))
+        .distinct()
+        .groupBy(*MESSAGE_ID)
+        .agg(F.count(F.lit(1)).alias("_versions"))
     )
-    return per_id.where(F.col("copies") > 1).select(
+    return copies.join(versions, MESSAGE_ID).select(
         "topic",
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -264,4 +273,4 @@ GROUP BY 1, 2, 3, 4
 
 def dedup_by_message_id(archive: DataFrame) -> DataFrame:
     """One row per message id, envelope unchanged; equal payloads under other ids stay."""
-    return distinct_messages(archive)
+    return one_row_per_id(archive)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.decode import EMPTY, MALFORMED, OK, classify, enable_duplicate_keys, top_level_fields, with_payload_object
-from quayside.functions.envelope import MESSAGE_ID, distinct_messages
+from quayside.functions.envelope import MESSAGE_ID, one_row_per_id
 
 
 def _objects(archive: DataFrame, *extra: str) -> DataFrame:
@@ -29,7 +29,7 @@ def payload_tag_counts(archive: DataFrame) -> DataFrame:
         lambda s: s.isNotNull(),
     )
     tagged = objs.where(is_array).select(*MESSAGE_ID, F.array_distinct(strings).alias("_tags"))
-    one_per_message = tagged.dropDuplicates(MESSAGE_ID)
+    one_per_message = tagged.distinct()
     return (
         one_per_message.select("topic", F.explode("_tags").alias("tag"))
         .groupBy("topic", "tag")
@@ -46,7 +46,7 @@ def address_city_counts(archive: DataFrame) -> DataFrame:
         *MESSAGE_ID, F.try_variant_get("_obj", "$.address.city", "string").alias("city")
     )
     return (
-        cities.dropDuplicates(MESSAGE_ID)
+        cities.distinct()
         .groupBy("topic", "city")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
@@ -59,7 +59,7 @@ def schema_drift(archive: DataFrame) -> DataFrame:
         *MESSAGE_ID, "timestamp", F.array_join(top_level_fields(F.col("_obj")), ",").alias("field_set")
     )
     return (
-        sets.dropDuplicates(MESSAGE_ID)
+        sets.distinct()
         .groupBy("topic", "field_set")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -128,4 +128,4 @@ def sample_messages(archive: DataFrame, fraction: float = 0.01, seed: int = 7) -
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in MESSAGE_ID])
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
-    return distinct_messages(archive.where(u < F.lit(fraction)))
+    return one_row_per_id(archive.where(u < F.lit(fraction)))

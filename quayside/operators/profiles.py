@@ -23,7 +23,7 @@ def ok_profiles(archive: DataFrame, *extra: str) -> DataFrame:
     enable_duplicate_keys(archive.sparkSession)
     decoded = classify(archive.select(*MESSAGE_ID, "value", *extra))
     ok = decoded.where(F.col("status") == OK).select(*MESSAGE_ID, *extra, *PROFILE_FIELDS)
-    return ok.dropDuplicates(MESSAGE_ID)
+    return ok.distinct()
 
 
 def distinct_estimate(df: DataFrame, keys: list[str], item: str, out: str, rsd: float = 0.01) -> DataFrame:

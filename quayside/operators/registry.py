@@ -162,8 +162,8 @@ def registry_schema_validation(archive: DataFrame, topic_config: DataFrame, payl
     topics = {t: schemas[s] for t, s in subjects.items() if s in schemas}
     if not topics:
         return archive.sparkSession.createDataFrame([], "topic string, schema_version int, valid boolean, messages bigint")
-    msgs = distinct_messages(archive.where(F.col("topic").isin(list(topics))).select(*MESSAGE_ID, "value"))
-    parsed = with_payload_object(msgs)
+    rows = archive.where(F.col("topic").isin(list(topics))).select(*MESSAGE_ID, "value")
+    parsed = distinct_messages(with_payload_object(rows).select(*MESSAGE_ID, "_obj"))
     obj = F.col("_obj")
     valid = F.lit(False)
     version = F.lit(None).cast("int")

@@ -14,13 +14,13 @@ from quayside.functions.envelope import MESSAGE_ID, distinct_messages, payload_b
 
 def hourly_topic_volume(archive: DataFrame) -> DataFrame:
     """Messages, payload bytes and null payloads per topic per UTC hour."""
-    msgs = distinct_messages(archive.select(*MESSAGE_ID, "timestamp", "value"))
+    msgs = distinct_messages(archive.select(*MESSAGE_ID, utc_hour_start().alias("hour_start"), payload_bytes().alias("_n")))
     return (
-        msgs.groupBy("topic", utc_hour_start().alias("hour_start"))
+        msgs.groupBy("topic", "hour_start")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.coalesce(F.sum(payload_bytes()), F.lit(0)).cast("bigint").alias("payload_bytes"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+            F.count_if(F.col("_n").isNull()).alias("null_values"),
         )
     )
 
@@ -37,11 +37,11 @@ FROM d GROUP BY 1, 2
 
 def payload_size_stats(archive: DataFrame) -> DataFrame:
     """Counts, null and empty payloads, and size range, mean and total per topic."""
-    msgs = distinct_messages(archive.select(*MESSAGE_ID, "value"))
-    size = payload_bytes()
+    msgs = distinct_messages(archive.select(*MESSAGE_ID, payload_bytes().alias("_n")))
+    size = F.col("_n")
     return msgs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(size.isNull()).alias("null_values"),
         F.count_if(size == 0).alias("empty_values"),
         F.min(size).cast("int").alias("min_bytes"),
         F.max(size).cast("int").alias("max_bytes"),
@@ -67,8 +67,8 @@ def payload_size_percentiles(archive: DataFrame, accuracy: int = 10_000) -> Data
     ``percentile_approx`` keeps a bounded sketch per group (relative rank error
     1/accuracy) and always returns a size that occurs in the data.
     """
-    msgs = distinct_messages(archive.select(*MESSAGE_ID, "value")).where(F.col("value").isNotNull())
-    q = F.percentile_approx(payload_bytes(), [0.5, 0.9, 0.99], accuracy)
+    msgs = distinct_messages(archive.where(F.col("value").isNotNull()).select(*MESSAGE_ID, payload_bytes().alias("_n")))
+    q = F.percentile_approx("_n", [0.5, 0.9, 0.99], accuracy)
     return msgs.groupBy("topic").agg(q.alias("_q")).select(
         "topic",
         F.col("_q")[0].cast("int").alias("p50_bytes"),
@@ -83,12 +83,11 @@ def repeated_payloads(archive: DataFrame) -> DataFrame:
     The aggregation key is the 32-byte digest rather than the payload, so a
     payload of tens of kilobytes never crosses a shuffle.
     """
-    msgs = distinct_messages(archive.select(*MESSAGE_ID, "timestamp", "value")).where(
-        F.col("value").isNotNull()
+    msgs = distinct_messages(
+        archive.where(F.col("value").isNotNull()).select(*MESSAGE_ID, "timestamp", F.sha2("value", 256).alias("payload_sha256"))
     )
     return (
-        msgs.withColumn("payload_sha256", F.sha2("value", 256))
-        .groupBy("topic", "payload_sha256")
+        msgs.groupBy("topic", "payload_sha256")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_distinct("partition").cast("int").alias("partitions"),
@@ -116,10 +115,11 @@ def hot_payloads(archive: DataFrame, k: int = 10) -> DataFrame:
     global ordering whose input is already one row per distinct payload, and
     ``limit`` over a sort plans as a bounded per-task top-k (TakeOrderedAndProject).
     """
-    msgs = distinct_messages(archive.select(*MESSAGE_ID, "value")).where(F.col("value").isNotNull())
+    msgs = distinct_messages(
+        archive.where(F.col("value").isNotNull()).select(*MESSAGE_ID, F.sha2("value", 256).alias("payload_sha256"))
+    )
     counts = (
-        msgs.withColumn("payload_sha256", F.sha2("value", 256))
-        .groupBy("payload_sha256")
+        msgs.groupBy("payload_sha256")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_distinct("topic").cast("int").alias("topics"),
