@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.decode import EMPTY, MALFORMED, OK, classify, enable_duplicate_keys, top_level_fields, with_payload_object
@@ -85,10 +85,9 @@ def payload_status_summary(archive: DataFrame) -> DataFrame:
     per_status = per_msg.groupBy("topic", "status").agg(
         F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("messages")
     )
-    per_topic = per_status.groupBy("topic").agg(F.sum("messages").alias("_topic_messages"))
-    return per_status.join(per_topic, "topic").select(
-        "topic", "status", "rows", "messages", (F.col("messages") / F.col("_topic_messages")).alias("share")
-    )
+    # At most three rows per topic remain, so the share is a window over them.
+    topic_total = F.sum("messages").over(Window.partitionBy("topic"))
+    return per_status.select("topic", "status", "rows", "messages", (F.col("messages") / topic_total).alias("share"))
 
 
 def quarantine_split(archive: DataFrame) -> tuple[DataFrame, DataFrame]:

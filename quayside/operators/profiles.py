@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.decode import OK, PROFILE_FIELDS, classify, enable_duplicate_keys
 from quayside.functions.envelope import MESSAGE_ID, utc_date
+from quayside.functions.lineage import materialize
 from quayside.functions.normalize import email_domain, email_key, gender_norm, name_norm, title_norm
 
 # Below this estimate a distinct count is recomputed exactly.
@@ -48,8 +49,8 @@ def distinct_estimate(df: DataFrame, keys: list[str], item: str, out: str, rsd:
 
 def approx_distinct_emails(archive: DataFrame) -> DataFrame:
     """Estimated distinct people (normalised emails) per topic."""
-    p = ok_profiles(archive).withColumn("email_key", email_key(F.col("email")))
-    return distinct_estimate(p, ["topic"], "email_key", "distinct_emails")
+    p = ok_profiles(archive).select("topic", email_key(F.col("email")).alias("email_key"))
+    return distinct_estimate(materialize(p), ["topic"], "email_key", "distinct_emails")
 
 
 def email_domain_counts(archive: DataFrame) -> DataFrame:
@@ -124,13 +125,13 @@ def record_landing_match(records: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def _versioned(archive: DataFrame) -> DataFrame:
-    """Ok messages with email_key, each tagged with its ordering key."""
+    """Ok messages with email_key, decoded once for the several branches that read them."""
     p = ok_profiles(archive, "timestamp").withColumn("email_key", email_key(F.col("email")))
-    return p.where(F.col("email_key").isNotNull())
+    return materialize(p.where(F.col("email_key").isNotNull()).drop("email"))
 
 
-# Ordering buckets for a person's messages: one UTC hour of message time.
-_VERSION_BUCKET_US = 3_600_000_000
+# Ordering buckets for a person's messages: one UTC minute of message time.
+_VERSION_BUCKET_US = 60_000_000
 
 
 def profile_versions(archive: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def profile_versions(archive: DataFrame) -> DataFrame:
     Messages of one person are ordered by (timestamp, topic, partition,
     offset). A very active address (a test record resent all day) must not land
     in one task, so the ordered scan runs in two levels: within each
-    (person, hour) bucket exactly, and across the per-bucket last values.
+    (person, minute) bucket exactly, and across the per-bucket last values.
     """
     p = _versioned(archive).withColumn(
         "_bucket", F.floor(F.unix_micros("timestamp") / F.lit(_VERSION_BUCKET_US))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.lineage import materialize
+
 _SUMMARY_SCHEMA = "item string, n long, seen long"
 
 
@@ -63,10 +65,10 @@ def approx_top_payloads(archive: DataFrame, support: float = 0.01, error: float
 
     k = math.ceil(1.0 / error)
     rows = archive.where(F.col("value").isNotNull()).select(F.sha2("value", 256).alias("payload_sha256"))
-    # One grouped pass over the summaries; the null item carries the row total,
-    # and both uses below read the same exchange.
-    merged = misra_gries(rows, "payload_sha256", k).groupBy("item").agg(
-        F.sum("n").alias("messages"), F.sum("seen").alias("seen")
+    # One grouped pass over the summaries, computed once; the null item carries
+    # the row total.
+    merged = materialize(
+        misra_gries(rows, "payload_sha256", k).groupBy("item").agg(F.sum("n").alias("messages"), F.sum("seen").alias("seen"))
     )
     total = merged.where(F.col("item").isNull()).select("seen").scalar()
     return merged.where(F.col("item").isNotNull() & (F.col("messages") >= F.lit(support) * total)).select(
