@@ -229,3 +229,29 @@ def send_to_land_latency(send_log: DataFrame, landed: DataFrame) -> DataFrame:
             "max_ms",
         )
     )
+
+
+def producer_host_failures(runs: DataFrame, send_log: DataFrame) -> DataFrame:
+    """Failed sends per producer host and error text, with the runs and topics affected.
+
+    Runs are one row per producer start, so they are joined to the (much
+    larger) send log after the sends are reduced to failures.
+    """
+    failed = distinct_sends(send_log.select(*SEND_ID, "topic", "error")).where(F.col("error").isNotNull())
+    hosts = runs.select("run_id", "host")
+    return (
+        failed.join(hosts, "run_id")
+        .groupBy("host", "error")
+        .agg(
+            F.count(F.lit(1)).alias("failures"),
+            F.count_distinct("run_id").alias("runs"),
+            F.count_distinct("topic").alias("topics"),
+        )
+    )
+
+
+PRODUCER_HOST_FAILURES_SQL = """
+WITH s AS (SELECT DISTINCT run_id, seq, topic, error FROM send_log WHERE error IS NOT NULL)
+SELECT r.host, s.error, count(*) AS failures, count(DISTINCT s.run_id) AS runs, count(DISTINCT s.topic) AS topics
+FROM s JOIN producer_runs r USING (run_id) GROUP BY 1, 2
+"""

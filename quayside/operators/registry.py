@@ -163,7 +163,7 @@ def registry_schema_validation(archive: DataFrame, topic_config: DataFrame, payl
     if not topics:
         return archive.sparkSession.createDataFrame([], "topic string, schema_version int, valid boolean, messages bigint")
     rows = archive.where(F.col("topic").isin(list(topics))).select(*MESSAGE_ID, "value")
-    parsed = distinct_messages(with_payload_object(rows).select(*MESSAGE_ID, "_obj"))
+    parsed = with_payload_object(rows)
     obj = F.col("_obj")
     valid = F.lit(False)
     version = F.lit(None).cast("int")
@@ -171,11 +171,10 @@ def registry_schema_validation(archive: DataFrame, topic_config: DataFrame, payl
         check = obj.isNotNull() & _strict_present_types(obj, sv) & property_checks(obj, sv, with_required=True)
         valid = F.when(F.col("topic") == t, F.coalesce(check, F.lit(False))).otherwise(valid)
         version = F.when(F.col("topic") == t, F.lit(sv.version)).otherwise(version)
-    return (
-        parsed.select("topic", version.alias("schema_version"), valid.alias("valid"))
-        .groupBy("topic", "schema_version", "valid")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    # Copies of a message get the same verdict; one per id is kept after the
+    # verdict is computed, so no payload crosses the shuffle.
+    verdicts = distinct_messages(parsed.select(*MESSAGE_ID, version.alias("schema_version"), valid.alias("valid")))
+    return verdicts.groupBy("topic", "schema_version", "valid").agg(F.count(F.lit(1)).alias("messages"))
 
 
 _SPARK_TYPES = {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean"}

@@ -168,3 +168,26 @@ APPROX_DISTINCT_PAYLOADS_DAILY_SQL = """
 SELECT topic, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS msg_date, count(DISTINCT value) AS distinct_payloads
 FROM topic_messages WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+
+def partition_throughput(archive: DataFrame) -> DataFrame:
+    """Distinct messages and payload bytes per topic partition per UTC hour.
+
+    Shows partitions that fall behind or run hot within a topic, hour by hour.
+    """
+    msgs = distinct_messages(
+        archive.select(*MESSAGE_ID, utc_hour_start().alias("hour_start"), payload_bytes().alias("_n"))
+    )
+    return msgs.groupBy("topic", F.col("partition").alias("msg_partition"), "hour_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+    )
+
+
+TOPIC_PARTITION_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS h,
+                  octet_length(value) AS n FROM topic_messages)
+SELECT topic, partition AS msg_partition, h AT TIME ZONE 'UTC' AS hour_start, count(*) AS messages,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS payload_bytes
+FROM d GROUP BY 1, 2, 3
+"""

@@ -208,3 +208,13 @@ ARCHIVE_TIME_RANGE_EXTRACT_SQL = """
 SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM topic_messages
 WHERE timestamp >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-03-11 00:00:00+00'
 """
+
+
+def topic_partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.partition_throughput(_messages(spark, data_dir))
+
+
+def producer_host_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.producer_host_failures(
+        read_table(spark, data_dir, "producer_runs"), read_table(spark, data_dir, "send_log")
+    )

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests."""
+"""Plain-Python recomputations used by the tests."""
 
 from __future__ import annotations
 

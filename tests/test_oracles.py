@@ -38,6 +38,8 @@ CASES = {
     "stream_dedup_by_message_id": (streams.stream_dedup_by_message_id, streams.STREAM_DEDUP_BY_MESSAGE_ID_SQL),
     "stream_windowed_counts": (streams.stream_windowed_counts, streams.STREAM_WINDOWED_COUNTS_SQL),
     "stream_running_topic_totals": (streams.stream_running_topic_totals, streams.STREAM_RUNNING_TOPIC_TOTALS_SQL),
+    "topic_partition_throughput": (batch.topic_partition_throughput, volume.TOPIC_PARTITION_THROUGHPUT_SQL),
+    "producer_host_failures": (batch.producer_host_failures, delivery.PRODUCER_HOST_FAILURES_SQL),
 }
 
 
