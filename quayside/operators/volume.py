@@ -125,7 +125,9 @@ def hot_payloads(archive: DataFrame, k: int = 10) -> DataFrame:
             F.count_distinct("topic").cast("int").alias("topics"),
         )
     )
-    total = msgs.agg(F.count(F.lit(1))).scalar()
+    # Every distinct non-null message is counted under exactly one digest, so
+    # the total is the sum of the counts (the same exchange feeds both).
+    total = counts.agg(F.sum("messages")).scalar()
     top = counts.orderBy(F.col("messages").desc(), F.col("payload_sha256").asc()).limit(k)
     rank = Window.orderBy(F.col("messages").desc(), F.col("payload_sha256").asc())
     return top.select(
