@@ -320,3 +320,10 @@ def object_store_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_uri(path: str) -> str:
     return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
+ARCHIVE_PARTITIONED_REWRITE_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType,
+       CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS msg_date
+FROM topic_messages
+"""

@@ -17,6 +17,7 @@ CASES = {
     "archive_lag_report": (batch.archive_lag_report, offsets.ARCHIVE_LAG_REPORT_SQL),
     "archive_time_range_extract": (batch.archive_time_range_extract, batch.ARCHIVE_TIME_RANGE_EXTRACT_SQL),
     "archive_dedup_by_message_id": (publishing.archive_dedup_by_message_id, publishing.ARCHIVE_DEDUP_BY_MESSAGE_ID_SQL),
+    "archive_partitioned_rewrite": (publishing.archive_partitioned_rewrite, publishing.ARCHIVE_PARTITIONED_REWRITE_SQL),
     "hourly_topic_volume": (batch.hourly_topic_volume, volume.HOURLY_TOPIC_VOLUME_SQL),
     "payload_size_stats": (batch.payload_size_stats, volume.PAYLOAD_SIZE_STATS_SQL),
     "repeated_payload_report": (batch.repeated_payload_report, volume.REPEATED_PAYLOAD_REPORT_SQL),
