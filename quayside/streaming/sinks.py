@@ -44,15 +44,11 @@ def versioned_result(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{root.rstrip('/')}/v={batch_id:020d}"
         batch.write.mode("overwrite").parquet(target)
-        fs.write_marker(spark_of(batch), f"{target}/_COMMITTED")
+        fs.write_marker(batch.sparkSession, f"{target}/_COMMITTED")
 
     return write
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def latest_version_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """Path of the newest committed version, or of the newest one older than batch ``before``."""
     committed = [

@@ -177,3 +177,27 @@ def test_windowed_counts_keep_late_rows(spark, work_dir):
     run_until_idle(q)
     out = sinks.read_latest(spark, f"{work_dir}/out", jobs.WINDOW_SCHEMA)
     assert out.agg(F.sum("rows")).first()[0] == 31
+
+
+def test_watermark_drops_rows_too_late_and_emits_closed_windows(spark, work_dir):
+    src = f"{work_dir}/src"
+    on_time = [(None, b"x", "t", 0, i, T0 + dt.timedelta(minutes=i), 0) for i in range(30)]
+    _envelopes(spark, on_time).write.parquet(src)
+    q = jobs.windowed_counts_watermarked(
+        _stream(spark, src), f"{work_dir}/out", f"{work_dir}/ckpt", delay="10 minutes", trigger="1 second"
+    )
+    q.processAllAvailable()
+    too_late = (None, b"late", "t", 0, 100, T0 - dt.timedelta(days=1), 0)
+    ahead = (None, b"y", "t", 0, 101, T0 + dt.timedelta(hours=2), 0)
+    _envelopes(spark, [too_late, ahead]).write.mode("append").parquet(src)
+    q.processAllAvailable()
+    run_until_idle(q)
+    out = (
+        spark.read.schema(jobs.WINDOW_SCHEMA)
+        .parquet(f"{work_dir}/out")
+        .select(F.unix_micros("window_start").alias("start"), "rows")
+        .collect()
+    )
+    t0_us = int(T0.timestamp()) * 1_000_000
+    assert sorted(r.start for r in out) == [t0_us + i * 60_000_000 for i in range(30)]
+    assert all(r.rows == 1 for r in out)
