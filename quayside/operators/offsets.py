@@ -24,9 +24,18 @@ def _bucketed(df: DataFrame) -> DataFrame:
     return df.withColumn("_bucket", F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)))
 
 
+def distinct_in_buckets(rows: DataFrame) -> DataFrame:
+    """Distinct messages, laid out by (topic, partition, offset bucket).
+
+    One shuffle serves the deduplication, the per-bucket ordered windows and
+    the per-bucket summaries, since all three need exactly this clustering.
+    """
+    return _bucketed(rows).repartition(*PART, "_bucket").distinct()
+
+
 def previous_offsets(messages: DataFrame) -> DataFrame:
     """For distinct messages, add ``prev_offset``: the next smaller offset in the partition."""
-    b = _bucketed(messages.select(*MESSAGE_ID))
+    b = messages if "_bucket" in messages.columns else _bucketed(messages.select(*MESSAGE_ID))
     local = b.withColumn(
         "_prev_local",
         F.lag("offset").over(Window.partitionBy(*PART, "_bucket").orderBy("offset")),
@@ -49,7 +58,7 @@ def previous_offsets(messages: DataFrame) -> DataFrame:
 
 def prior_max_timestamp(messages: DataFrame) -> DataFrame:
     """For distinct messages, add ``prior_max``: the largest timestamp at a smaller offset."""
-    b = _bucketed(messages)
+    b = messages if "_bucket" in messages.columns else _bucketed(messages)
     w_local = (
         Window.partitionBy(*PART, "_bucket")
         .orderBy("offset")
@@ -107,7 +116,7 @@ FROM topic_messages GROUP BY topic, partition
 
 def offset_gaps(archive: DataFrame) -> DataFrame:
     """Every run of offsets missing between two seen offsets of a partition."""
-    prev = previous_offsets(distinct_messages(archive.select(*MESSAGE_ID)))
+    prev = previous_offsets(distinct_in_buckets(archive.select(*MESSAGE_ID)))
     gaps = prev.where(F.col("offset") > F.col("prev_offset") + 1)
     return gaps.select(
         "topic",
@@ -170,7 +179,7 @@ FROM topic_messages GROUP BY topic, partition, "offset" HAVING count(*) > 1
 
 def late_messages(archive: DataFrame, threshold_seconds: float = 60.0) -> DataFrame:
     """Create-time messages stamped more than ``threshold_seconds`` before an earlier offset."""
-    msgs = distinct_messages(archive.select(*MESSAGE_ID, "timestamp", "timestampType"))
+    msgs = distinct_in_buckets(archive.select(*MESSAGE_ID, "timestamp", "timestampType"))
     with_prior = prior_max_timestamp(msgs)
     lateness_us = F.unix_micros("prior_max") - F.unix_micros("timestamp")
     late = with_prior.where(
