@@ -201,3 +201,16 @@ def test_watermark_drops_rows_too_late_and_emits_closed_windows(spark, work_dir)
     t0_us = int(T0.timestamp()) * 1_000_000
     assert sorted(r.start for r in out) == [t0_us + i * 60_000_000 for i in range(30)]
     assert all(r.rows == 1 for r in out)
+
+
+def test_end_offsets_survive_a_run_that_stopped_before_appending(spark, work_dir):
+    store = DirectoryTopics(f"{work_dir}/topics")
+    store.append_envelopes(_envelopes(spark, _rows(10, topic="t", partitions=1)))
+    # A run that recorded its end offsets and stopped before appending any data.
+    stopped = _envelopes(spark, [(None, b"v", "t", 0, 10 + i, T0, 0) for i in range(5)])
+    store._record_ends(stopped, f"{work_dir}/topics/_publish/stopped-run")
+    df = spark.createDataFrame([(b"a",), (b"b",)], "value binary").withColumn("topic", F.lit("t"))
+    out = store.publish(df, {"t": 1}).messages.collect()
+    assert sorted(r.offset for r in out) == [15, 16]
+    ids = store.read(spark).select("partition", "offset")
+    assert ids.count() == ids.distinct().count() == 12
