@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.decode import OK, PROFILE_FIELDS, classify, enable_duplicate_keys
 from quayside.functions.envelope import MESSAGE_ID, utc_date
 from quayside.functions.lineage import materialize
+from quayside.operators.ordered import next_in_group
 from quayside.functions.normalize import email_domain, email_key, gender_norm, name_norm, title_norm
 
 # Below this estimate a distinct count is recomputed exactly.
@@ -192,15 +193,24 @@ def profile_versions(archive: DataFrame) -> DataFrame:
         F.min("timestamp").alias("valid_from"),
         F.count(F.lit(1)).alias("messages"),
     )
-    w_next = Window.partitionBy("email_key").orderBy("version")
-    return versions.select(
+    # The next version's start, again without ordering all of a person's
+    # versions in one task: versions are bucketed by the minute they start.
+    with_next = next_in_group(
+        versions,
+        ["email_key"],
+        F.floor(F.unix_micros("valid_from") / F.lit(_VERSION_BUCKET_US)),
+        ["version"],
+        "valid_from",
+        "valid_to",
+    )
+    return with_next.select(
         "email_key",
         "version",
         F.col("_v.name").alias("name"),
         F.col("_v.gender").alias("gender"),
         F.col("_v.job_title").alias("job_title"),
         "valid_from",
-        F.lead("valid_from").over(w_next).alias("valid_to"),
+        "valid_to",
         "messages",
     )
 
