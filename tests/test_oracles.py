@@ -53,7 +53,8 @@ def test_matches_sql(spark, data_root, name):
 
 ODD = ["partition_offset_summary", "offset_gap_report", "duplicate_envelope_report", "late_message_report",
        "compacted_topic_view", "envelope_validation_report", "delivery_report", "producer_run_summary",
-       "hourly_topic_volume", "payload_size_stats"]
+       "hourly_topic_volume", "payload_size_stats", "events_round_trip", "json_message_encode",
+       "hot_payload_topk", "delivery_failure_summary", "keyed_topic_hot_keys"]
 
 
 @pytest.mark.parametrize("name", ODD)
