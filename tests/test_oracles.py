@@ -54,7 +54,9 @@ def test_matches_sql(spark, data_root, name):
 ODD = ["partition_offset_summary", "offset_gap_report", "duplicate_envelope_report", "late_message_report",
        "compacted_topic_view", "envelope_validation_report", "delivery_report", "producer_run_summary",
        "hourly_topic_volume", "payload_size_stats", "events_round_trip", "json_message_encode",
-       "hot_payload_topk", "delivery_failure_summary", "keyed_topic_hot_keys"]
+       "hot_payload_topk", "delivery_failure_summary", "keyed_topic_hot_keys", "topic_archive_stream",
+       "stream_windowed_counts", "stream_running_topic_totals", "archive_lag_report", "partition_skew_report",
+       "repeated_payload_report", "resend_detection", "topic_timestamp_start_read"]
 
 
 @pytest.mark.parametrize("name", ODD)
