@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.tables import texts_by_id
 from quayside.llm.words import mix
 from quayside.sources.tables import read_table
 
@@ -151,13 +152,14 @@ def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
 
     ``documents`` has doc_id and text; other columns are ignored. ``ranks``
     is the content of a rank file. Returns doc_id, ids (little-endian 32-bit
-    integers) and decoded, one row for each row of ``documents``. The ids are
+    integers) and decoded, one row for each row of ``documents`` that has a doc_id. The ids are
     those of encoding each whole text at once. A null text counts as an empty
     one, which has no ids. An empty table gives an empty result.
 
     The passages that cost most by their repetition are encoded once for all
     tasks; what is rarer is encoded where it stands.
     """
+    documents = texts_by_id(documents)
     context = documents.sparkSession.sparkContext
     common = context.broadcast((ranks, shared_chunks(documents, ranks)))
 
@@ -167,7 +169,7 @@ def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
             made = [codec(x) for x in part.text]
             yield pd.DataFrame({"doc_id": part.doc_id, "ids": [m[0] for m in made], "decoded": [m[1].decode("utf-8") for m in made]})
 
-    return documents.select("doc_id", "text").mapInPandas(encoded, "doc_id long, ids binary, decoded string")
+    return documents.mapInPandas(encoded, "doc_id long, ids binary, decoded string")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

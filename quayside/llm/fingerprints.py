@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.llm.tables import keep
+from quayside.llm.tables import keep, texts_by_id
 from quayside.llm.words import mix, word_hashes
 from quayside.sources.tables import read_table
 
@@ -96,12 +96,13 @@ def add_fingerprint(documents: DataFrame, cells: bytes, of: str, to: str) -> Dat
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Add ``fingerprint`` to documents (column text), with terms chosen by their frequency in these documents.
+    """The ``fingerprint`` of each document (doc_id, text), with terms chosen by their frequency in these documents.
 
     Equal texts have equal fingerprints. A null or blank text, and one whose
     terms are all outside the band, has a fingerprint of dashes. An empty table
     gives an empty result.
     """
+    documents = texts_by_id(documents)
     return add_fingerprint(documents, kept_cells(documents), "text", "fingerprint")
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.tables import texts_by_id
 from quayside.llm.words import mix, word_hashes
 from quayside.sources.tables import read_table
 
@@ -131,7 +132,7 @@ def score_documents(documents: DataFrame, learned: Column) -> DataFrame:
     every count.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
-    score, one row for each row of ``documents``. A null or blank text is a
+    score, one row for each row of ``documents`` that has a doc_id. A null or blank text is a
     single end. With nothing to learn from, every score is 0. An empty table
     gives an empty result.
 
@@ -139,10 +140,11 @@ def score_documents(documents: DataFrame, learned: Column) -> DataFrame:
     of documents sends its words and pairs, each once, to shards that add up
     the counts, and gets back the part of the automaton that its texts use.
     """
+    documents = texts_by_id(documents)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     rows = documents.select(
-        "doc_id", "text", F.coalesce(learned, F.lit(True)).alias("learned"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
+        "doc_id", "text", learned.alias("learned"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     )
     tokens, words = _vocabulary(rows, blocks)
 

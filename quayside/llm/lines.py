@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import keep
+from quayside.llm.tables import DOCUMENT_COLUMNS, keep, texts_by_id
 from quayside.sources.tables import read_table
 
 #: Shorter lines are duplicates only if they are equal.
@@ -38,13 +38,13 @@ def _halves(words: Column) -> Column:
 def _deletions(words: Column) -> Column:
     """The deletion neighbourhood: the line as it is (at -1) and without each of its words, as hashed keys.
 
-    A key combines the words' hashes by exclusive or, so all of them take one
-    pass over a line of any length. Words in another order give equal keys;
-    the comparison that follows tells them apart.
+    A key adds up the words' hashes (of 40 bits, so that the sum fits), and all
+    of a line's keys take one pass over it. Words in another order give equal
+    keys; the comparison that follows tells them apart.
     """
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
-    variants = F.transform(hashes, lambda h, i: F.struct(whole.bitwiseXOR(h).alias("variant"), i.alias("gone")))
+    hashes = F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 24))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a + h)
+    variants = F.transform(hashes, lambda h, i: F.struct((whole - h).alias("variant"), i.alias("gone")))
     return F.concat(F.array(F.struct(whole.alias("variant"), F.lit(-1).alias("gone"))), variants)
 
 
@@ -61,7 +61,7 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     becomes equal to it by inserting, deleting or replacing one word. Returns
     doc_id, line_no (from 0), first_doc_id, first_line_no and equal.
 
-    Blank lines never count. A null or empty text has no lines. Rows with equal
+    Blank lines never count, nor do rows without a doc_id. A null or empty text has no lines. Rows with equal
     doc_id are taken for one document. An empty table gives an empty result.
 
     Equal lines are settled first, by hash. Of each different line one
@@ -70,6 +70,7 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     are all within the bound of the earliest there, so each is compared with
     that one only, however many they are.
     """
+    documents = texts_by_id(documents)
     lines = _lines(documents)
     place = F.struct("doc_id", "line_no")
     words = F.split("line", " ")
@@ -114,11 +115,12 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without their repeated lines, with the same columns.
+    """The documents (doc_id, text, lang, source, n_chars) without their repeated lines; other columns go.
 
     A document of which nothing is left but blank lines goes too; one that had
     no line to lose stays as it is.
     """
+    documents = documents.select(*DOCUMENT_COLUMNS)
     gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     left = F.array_join(F.expr("filter(split(text, '\\n'), (line, i) -> NOT array_contains(gone, i))"), "\n")
     rows = documents.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import keep
+from quayside.llm.tables import DOCUMENT_COLUMNS, keep
 from quayside.llm.words import WORD_PATTERN, mix
 from quayside.sources.tables import read_table
 
@@ -193,8 +193,9 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, **how:
 
     What the mix takes once from a document is one row, with the untouched text
     if that is all of it; what it takes again is a second row. A document from
-    which it takes nothing has no row.
+    which it takes nothing has no row, nor has one without a doc_id.
     """
+    documents = documents.where("doc_id IS NOT NULL").select(*DOCUMENT_COLUMNS)
     chosen, used = mix_sources(documents, block_words=block_words, **how)
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = chosen.where("taken > 0").select("doc_id", "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
@@ -203,11 +204,13 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, **how:
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("a"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("start")).alias("b"),
     )))
-    cuts = again.groupBy("doc_id", "start", "turn").agg(spans.alias("spans")).select(
-        "doc_id", F.col("spans.a").alias("firsts"), F.col("spans.b").alias("lasts")
+    cuts = again.groupBy("doc_id", "size", "start", "source_no", "turn").agg(spans.alias("spans")).select(
+        "doc_id", "size", F.col("spans.a").alias("firsts"), F.col("spans.b").alias("lasts")
     )
     columns = documents.columns
-    rows = documents.join(cuts, "doc_id")
+    # Cuts fit any text of that id and size, should an id repeat.
+    sized = documents.withColumn("size", word_count(F.col("text"))).dropDuplicates(["doc_id", "size"])
+    rows = sized.join(cuts, ["doc_id", "size"])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     cut = rows.select(*columns, "firsts", "lasts").mapInPandas(_cut, fields)
     return cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*columns)

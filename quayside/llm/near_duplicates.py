@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.tables import keep
+from quayside.llm.tables import keep, texts_by_id
 from quayside.llm.words import mix, shingle_hashes, word_hashes
 from quayside.sources.tables import read_table
 
@@ -144,7 +144,8 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = P
     text is one run. Two documents are linked if their sets' Jaccard similarity
     is at least ``percent`` hundredths. Returns doc_id, n_shingles,
     component_id (the smallest doc_id that links lead to) and kept (whether
-    that is the document itself), one row for each row of ``documents``.
+    that is the document itself), one row for each row of ``documents`` that has
+    a doc_id.
 
     A null, empty or blank text has no set and is linked with nothing. Rows
     with equal doc_id belong to one group. An empty table gives an empty result.
@@ -154,6 +155,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = P
     document, which settles groups of any size without listing their pairs.
     Then buckets whose documents are not all in one group are gone through.
     """
+    documents = texts_by_id(documents)
     signed = keep(sign_documents(documents, words), "near-signatures")
     same = signed.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles")
     classes = keep(same.agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "near-classes")

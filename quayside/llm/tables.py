@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame
 from quayside.plans.workspace import Workspace
 
 
+#: The columns of a documents table.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def texts_by_id(documents: DataFrame) -> DataFrame:
+    """doc_id and text of the rows that have an id; other columns can't clash with what an operator adds."""
+    return documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+
+
 def keep(df: DataFrame, job: str) -> DataFrame:
     """Compute ``df`` once, write it to the session's shared checkpoint folder and read it from there.
 

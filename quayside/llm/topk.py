@@ -70,13 +70,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     tells which rows are queries, and every row is a candidate but those with
     the query's own vec_id. Returns query_id, rank (from 1), vec_id and score;
     equal scores go to the smaller vec_id. A query with fewer candidates gets
-    them all. Vectors meet those of equal length only; null and empty ones take
-    no part. An empty table gives an empty result.
+    them all. Vectors meet those of equal length only; null and empty ones and
+    those without a vec_id take no part. An empty table gives an empty result.
 
     Every block of queries meets every block of vectors in a task of its own,
     which passes on k rows for each query.
     """
-    vectors = vectors.where("size(vector) > 0")
+    vectors = vectors.where("size(vector) > 0 AND vec_id IS NOT NULL")
     queries = vectors.where(is_query)
     n_queries, n_vectors = max(1, queries.count() // QUERY_ROWS), max(1, vectors.count() // VECTOR_ROWS)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
