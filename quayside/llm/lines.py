@@ -38,13 +38,20 @@ def _halves(words: Column) -> Column:
 def _deletions(words: Column) -> Column:
     """The deletion neighbourhood: the line as it is (at -1) and without each of its words, as hashed keys.
 
-    A key adds up the words' hashes (of 40 bits, so that the sum fits), and all
-    of a line's keys take one pass over it. Words in another order give equal
-    keys; the comparison that follows tells them apart.
+    A key adds up the hashes of all neighbouring words (of 40 bits, so that the
+    sum fits). Leaving out a word changes three of them, so all of a line's
+    keys take one pass over it, whatever its length.
     """
-    hashes = F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 24))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a + h)
-    variants = F.transform(hashes, lambda h, i: F.struct((whole - h).alias("variant"), i.alias("gone")))
+
+    def pair(i: Column, j: Column) -> Column:
+        # Beyond either end there is no word, which get() returns as null.
+        return F.shiftrightunsigned(F.xxhash64(F.get(words, i), F.lit(1), F.get(words, j)), 24)
+
+    places = F.sequence(F.lit(0), F.size(words) - 1)
+    whole = F.aggregate(places, pair(F.size(words) - 1, F.size(words)), lambda total, i: total + pair(i - 1, i))
+    variants = F.transform(places, lambda i: F.struct(
+        (whole - pair(i - 1, i) - pair(i, i + 1) + pair(i - 1, i + 1)).alias("variant"), i.alias("gone")
+    ))
     return F.concat(F.array(F.struct(whole.alias("variant"), F.lit(-1).alias("gone"))), variants)
 
 
