@@ -193,3 +193,17 @@ SELECT topic, partition AS msg_partition, h AT TIME ZONE 'UTC' AS hour_start, co
        CAST(coalesce(sum(n), 0) AS BIGINT) AS payload_bytes
 FROM d GROUP BY 1, 2, 3
 """
+
+
+def approx_top_payloads(archive: DataFrame, support: float = 0.01) -> DataFrame:
+    """Payloads carrying at least ``support`` of all non-null messages, approximately.
+
+    Spark's frequent-items sketch keeps 10,000 counters for an input of any
+    size, so a count is off by a small part of a thousandth of all messages.
+    """
+    found = archive.where(F.col("value").isNotNull()).agg(
+        F.expr(f"approx_top_k(sha2(value, 256), {int(2 / support)}, 10000)").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return found.select(F.explode("top").alias("t"), "total").where(F.col("t.count") >= F.lit(support) * F.col("total")).select(
+        F.col("t.item").alias("payload_sha256"), F.col("t.count").alias("messages"), (F.col("t.count") / F.col("total")).alias("share")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.decode import decode_profiles
-from quayside.operators import delivery, offsets, payloads, profiles, registry, sketches, volume
+from quayside.operators import delivery, offsets, payloads, profiles, registry, volume
 from quayside.sources.tables import read_table
 
 # The instant up to which the archiver is taken to have committed, for the lag report.
@@ -90,7 +90,7 @@ def approx_distinct_payloads_daily(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_top_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_top_payloads(_messages(spark, data_dir))
+    return volume.approx_top_payloads(_messages(spark, data_dir))
 
 
 def json_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def signup_keyed_publish(spark: SparkSession, data_dir: str, topic: str = "signu
         msgs,
         {topic: _partitions(spark, data_dir, topic, 6)},
         order=["record_id"],
-        order_bucket=F.floor(F.col("record_id") / F.lit(1 << 40)),
+        order_bucket=offset_bucket("record_id"),
         timestamp_type=1,
     )
     out = _parsed_profiles(result.messages)

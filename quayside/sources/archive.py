@@ -151,16 +151,15 @@ def compact(
 
 
 def partitioned_rewrite(
-    spark: SparkSession, archive: DataFrame, name: str, versions_root: str, spread: int = 8
+    spark: SparkSession, archive: DataFrame, name: str, versions_root: str
 ) -> DataFrame:
     """Rewrite the flat archive partitioned by topic and UTC day of the message timestamp.
 
-    Rows are spread over ``spread`` writers per (topic, day) by a hash of the
-    message id, so one busy day of a hot topic is written by several tasks.
+    Spark sizes the writers by the data: small days share one, and a busy day
+    of a hot topic is written by as many as it needs.
     """
     dated = archive.withColumn("msg_date", utc_date())
-    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread))
-    laid_out = dated.repartition(F.col("topic"), F.col("msg_date"), salt)
+    laid_out = dated.hint("rebalance", "topic", "msg_date")
     return publish_version(spark, laid_out, name, versions_root, partition_by=("topic", "msg_date")).select(
         *ENVELOPE_COLUMNS, "msg_date"
     )

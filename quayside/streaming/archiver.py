@@ -37,14 +37,15 @@ def _committed_batches(spark: SparkSession, directory: str) -> list[str]:
 def check_restart(spark: SparkSession, archive_path: str, checkpoint: str) -> None:
     """Refuse a start that would silently skip or repeat archived data.
 
-    * The archive has sink commits but the checkpoint has none: a new
-      checkpoint on an old archive.
+    * The archive has sink commits but the checkpoint has planned no batch: a
+      new checkpoint on an old archive. A checkpoint that planned its first
+      batch and stopped before committing it resumes safely.
     * The archive holds data files but no sink log: another kind of writer
       produced it, and the file sink would hide those files from readers.
     """
     sink_log = _committed_batches(spark, f"{archive_path.rstrip('/')}/_spark_metadata")
-    commits = _committed_batches(spark, f"{checkpoint.rstrip('/')}/commits")
-    if sink_log and not commits:
+    planned = _committed_batches(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if sink_log and not planned:
         raise UnsafeRestart(
             f"archive {archive_path} has committed batches but checkpoint {checkpoint} has none; "
             "restart with the archive's own checkpoint"
