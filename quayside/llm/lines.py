@@ -18,12 +18,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
-def _identity(line: Column) -> Column:
-    return F.struct(F.xxhash64(line).alias("h"), F.xxhash64(F.lit(1), line).alias("g"))
-
-
-def _halves(words: Column) -> Column:
-    """Keys of the line's first and last halves.
+def _halves(words: Column) -> list[Column]:
+    """Keys of the line's first and last halves, some of them equal.
 
     Of two lines that differ in one word, one half is the same. Lines that
     differ in length by one word agree on where it ends, since each line gives
@@ -32,27 +28,44 @@ def _halves(words: Column) -> Column:
     n = F.size(words)
     first = [F.xxhash64(F.lit("first"), F.slice(words, 1, F.floor((n - i) / 2).cast("int"))) for i in (0, 1)]
     last = [F.ceil((n - i) / 2).cast("int") for i in (0, 1)]
-    return F.array_distinct(F.array(*first, *(F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k)) for k in last)))
+    return [*first, *(F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k)) for k in last)]
 
 
-def _deletions(words: Column) -> Column:
-    """The deletion neighbourhood: the line as it is (at -1) and without each of its words, as hashed keys.
+#: More lines than any text has.
+_MOST_LINES = 2**31
 
-    A key adds up the hashes of all neighbouring words (of 40 bits, so that the
-    sum fits). Leaving out a word changes three of them, so all of a line's
-    keys take one pass over it, whatever its length.
-    """
 
-    def pair(i: Column, j: Column) -> Column:
-        # Beyond either end there is no word, which get() returns as null.
-        return F.shiftrightunsigned(F.xxhash64(F.get(words, i), F.lit(1), F.get(words, j)), 24)
+def _number(doc_id: Column, line_no: Column) -> Column:
+    """A line's place as one number in the order of places, whose minimum Spark can find without sorting."""
+    return doc_id.cast("decimal(19,0)") * F.lit(_MOST_LINES).cast("decimal(10,0)") + line_no.cast("decimal(10,0)")
+
+
+def _place(number: str) -> Column:
+    """The place (doc_id, line_no) that a number stands for."""
+    line_no = f"pmod({number}, {_MOST_LINES}BD)"
+    return F.expr(f"struct(cast(({number} - {line_no}) div {_MOST_LINES}BD AS bigint) AS doc_id, cast({line_no} AS int) AS line_no)")
+
 
-    places = F.sequence(F.lit(0), F.size(words) - 1)
-    whole = F.aggregate(places, pair(F.size(words) - 1, F.size(words)), lambda total, i: total + pair(i - 1, i))
-    variants = F.transform(places, lambda i: F.struct(
-        (whole - pair(i - 1, i) - pair(i, i + 1) + pair(i - 1, i + 1)).alias("variant"), i.alias("gone")
+def _pair(words: Column, i: Column, j: Column) -> Column:
+    """Hash of two words, of 40 bits, so that a line's sum fits. Beyond either end there is no word, which get() returns as null."""
+    return F.shiftrightunsigned(F.xxhash64(F.get(words, i), F.lit(1), F.get(words, j)), 24)
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """The deletion neighbourhood of each line (number, words): itself (gone is -1) and itself without each of its words, as hashed keys.
+
+    A key adds up the hashes of all neighbouring words. Leaving out a word
+    changes three of them, so all of a line's keys take one pass over it,
+    whatever its length. Columns: number, variant and gone.
+    """
+    words, pairs = F.col("words"), F.col("pairs")
+    # The sums are columns of their own: within the function below they would be computed again for each word.
+    lines = lines.withColumn("pairs", F.transform(F.sequence(F.lit(0), F.size(words)), lambda i: _pair(words, i - 1, i)))
+    lines = lines.withColumn("whole", F.aggregate(pairs, F.lit(0).cast("long"), lambda total, pair: total + pair))
+    without = F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.struct(
+        (F.col("whole") - F.get(pairs, i) - F.get(pairs, i + 1) + _pair(words, i - 1, i + 1)).alias("variant"), i.alias("gone")
     ))
-    return F.concat(F.array(F.struct(whole.alias("variant"), F.lit(-1).alias("gone"))), variants)
+    return lines.select("number", F.inline(F.concat(F.array(F.struct(F.col("whole").alias("variant"), F.lit(-1).alias("gone"))), without)))
 
 
 def _without(words: str, gone: str) -> Column:
@@ -77,46 +90,44 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     are all within the bound of the earliest there, so each is compared with
     that one only, however many they are.
     """
+    # Places are numbers and keys are columns of their own, so that Spark gathers them
+    # in hash tables; with structs or arrays it would sort all lines.
     documents = texts_by_id(documents)
-    lines = _lines(documents)
-    place = F.struct("doc_id", "line_no")
-    words = F.split("line", " ")
-    long_line = F.size(words) >= least_words
-    seen = lines.groupBy(_identity(F.col("line")).alias("id")).agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.first(F.when(long_line, _halves(words))).alias("halves")
-    )
+    words, number = F.col("words"), _number(F.col("doc_id"), F.col("line_no")).alias("number")
+    keys = {f"half{i}": F.when(F.size(words) >= least_words, half) for i, half in enumerate(_halves(words))}
+    lines = _lines(documents).withColumn("words", F.split("line", " "))
+    lines = keep(lines.select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), number, *(key.alias(name) for name, key in keys.items())), "lines-all")
+    seen = lines.groupBy("h", "g").agg(F.min("number").alias("number"), F.count("*").alias("n"), *(F.max(name).alias(name) for name in keys))
     seen = keep(seen, "lines-seen")
 
-    halves = seen.where("halves IS NOT NULL").select("first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("half")
-    rivals = keep(halves.join(shared, "half").select("first.doc_id", "first.line_no", "half"), "lines-rivals")
+    halves = seen.where("half0 IS NOT NULL").select("number", F.explode(F.array_distinct(F.array(*keys))).alias("half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
+    rivals = halves.join(shared, "half").select(_place("number").alias("place"))
     # A document's own lines only, so the arrays are no longer than its text.
-    wanted = rivals.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    wanted = rivals.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("wanted"))
     texts = documents.join(wanted, "doc_id").select(
         "doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("all")
-    ).select("doc_id", "line_no", F.split(F.element_at("all", F.col("line_no") + 1), " ").alias("words"))
-    texts = keep(texts.dropDuplicates(["doc_id", "line_no"]), "lines-words")
+    ).select(number, F.split(F.element_at("all", F.col("line_no") + 1), " ").alias("words"))
+    texts = keep(texts.dropDuplicates(["number"]), "lines-words")
 
-    near = keep(texts.select(place.alias("place"), F.inline(_deletions(F.col("words")))), "lines-variants")
+    near = keep(_variants(texts), "lines-variants")
     # Replaced: both lines lack a word at the same place. Inserted or deleted: one line is whole, the other lacks a word.
     lacking, whole = near.where("gone >= 0"), near.where("gone = -1")
-    first = F.min(F.struct("place", "gone"))
-    replaced = near.join(lacking.groupBy("variant", "gone").agg(F.min("place").alias("to")), ["variant", "gone"]).select("place", "gone", "to", F.col("gone").alias("to_gone"))
-    shorter = lacking.join(whole.groupBy("variant").agg(first.alias("e")), "variant")
-    longer = whole.join(lacking.groupBy("variant").agg(first.alias("e")), "variant")
-    changed = shorter.union(longer).select("place", "gone", F.col("e.place").alias("to"), F.col("e.gone").alias("to_gone"))
-    met = replaced.union(changed).where("to < place")
-    own = texts.select(place.alias("place"), F.col("words").alias("x"))
-    other = texts.select(place.alias("to"), F.col("words").alias("y"))
-    confirmed = met.join(own, "place").join(other, "to").where(_without("x", "gone") == _without("y", "to_gone"))
-    nearest = confirmed.groupBy("place").agg(F.min("to").alias("to"))
-
-    fate = seen.where("n > 1").select("id", "first").join(nearest.withColumnRenamed("place", "first"), "first", "left")
-    once = nearest.join(seen.where("n = 1").select(F.col("first").alias("place")), "place").select("place", "to", F.lit(False).alias("equal"))
-    again = lines.select(_identity(F.col("line")).alias("id"), place.alias("place")).join(fate, "id").select(
-        "place", F.coalesce("to", "first").alias("to"), F.col("to").isNull().alias("equal")
+    earliest = F.min("number").alias("to")
+    replaced = lacking.join(lacking.groupBy("variant", "gone").agg(earliest), ["variant", "gone"]).withColumn("to_gone", F.col("gone"))
+    shorter = lacking.join(whole.groupBy("variant").agg(earliest), "variant").withColumn("to_gone", F.lit(-1))
+    longer = whole.join(lacking.groupBy("variant").agg(earliest, F.min_by("gone", "number").alias("to_gone")), "variant")
+    met = replaced.unionByName(shorter).unionByName(longer).where("to < number")
+    own, other = texts.select("number", F.col("words").alias("x")), texts.select(F.col("number").alias("to"), F.col("words").alias("y"))
+    confirmed = met.join(own, "number").join(other, "to").where(_without("x", "gone") == _without("y", "to_gone"))
+    nearest = confirmed.groupBy("number").agg(F.min("to").alias("to"))
+
+    # A line that occurs once and one that occurs often have the same fate: the nearest earlier line, or else the first equal one.
+    fate = seen.join(nearest, "number", "left").where("n > 1 OR to IS NOT NULL").select(
+        "h", "g", F.coalesce("to", "number").alias("to"), F.col("to").isNull().alias("equal")
     )
-    return again.where("place <> to").union(once).select(
+    gone = lines.select("h", "g", "number").join(fate, ["h", "g"]).where("number <> to")
+    return gone.select(_place("number").alias("place"), _place("to").alias("to"), "equal").select(
         "place.doc_id", "place.line_no", F.col("to.doc_id").alias("first_doc_id"), F.col("to.line_no").alias("first_line_no"), "equal"
     )
 
