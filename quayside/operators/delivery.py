@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.envelope import MESSAGE_ID, distinct_messages
-from quayside.operators.ordered import hour_bucket, offset_bucket, row_number_in_group
 
 SEND_ID = ["run_id", "seq"]
 
@@ -154,81 +153,61 @@ FROM s GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
 
-def _sends_matched_to_landings(send_log: DataFrame, landed: DataFrame) -> DataFrame:
-    """Pair the i-th send of a (topic, partition, payload) with its i-th landing.
+def _sends_and_appends(send_log: DataFrame, appends: DataFrame) -> DataFrame:
+    """Each send with the broker's record of it: how often it was appended (null: never) and when first.
 
-    Sends and landings of one payload are each numbered in time order (send
-    time, and offset for landings), and the n-th send is paired with the n-th
-    landing. Only callback-delivered sends take part, since only they name a
-    partition. A payload resent very often forms a large group, so numbering
-    runs in two levels (see ``row_number_in_group``) and the pairing itself is
-    an equi-join on (topic, partition, digest, rank).
+    Producers name run and position in the message headers, so a send is
+    matched exactly, however often its payload was sent.
     """
-    sends = distinct_sends(
-        send_log.where(F.col("partition").isNotNull()).select(
-            *SEND_ID, "topic", "partition", "sent_at", F.sha2("value", 256).alias("_h")
-        )
-    )
-    lands = distinct_messages(
-        landed.where(F.col("value").isNotNull()).select(*MESSAGE_ID, "timestamp", F.sha2("value", 256).alias("_h"))
-    )
-    key = ["topic", "partition", "_h"]
-    s = row_number_in_group(sends, key, hour_bucket("sent_at"), ["sent_at", *SEND_ID], "_i")
-    l_ = row_number_in_group(lands, key, offset_bucket(), ["offset"], "_i")
-    return s.join(l_.withColumnRenamed("timestamp", "landed_at"), [*key, "_i"], "left")
+    sends = distinct_sends(send_log.select(*SEND_ID, "topic", "partition", "error", "sent_at"))
+    recorded = appends.where("run_id IS NOT NULL AND seq IS NOT NULL").select(*MESSAGE_ID, *SEND_ID, "appended_at").distinct()
+    per_send = recorded.groupBy(*SEND_ID).agg(F.count("*").alias("appends"), F.min("appended_at").alias("appended_at"))
+    return sends.join(per_send, SEND_ID, "left")
 
 
-def sent_vs_landed_by_run(send_log: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per producer run: sends, callback-delivered sends, those matched to a landing, and losses."""
-    all_sends = distinct_sends(send_log.select(*SEND_ID, "topic", "partition", "error"))
-    per_run = all_sends.groupBy("run_id", "topic").agg(
-        F.count(F.lit(1)).alias("sent"),
-        F.count_if(F.col("partition").isNotNull()).alias("callback_delivered"),
-        F.count_if(F.col("error").isNotNull()).alias("callback_failed"),
-    )
-    matched = (
-        _sends_matched_to_landings(send_log, landed)
-        .groupBy("run_id")
-        .agg(F.count_if(F.col("offset").isNotNull()).alias("landed"))
-    )
-    return per_run.join(matched, "run_id", "left").select(
-        "run_id",
-        "topic",
-        "sent",
-        "callback_delivered",
-        "callback_failed",
-        F.coalesce("landed", F.lit(0)).cast("bigint").alias("landed"),
-        (F.col("callback_delivered") - F.coalesce("landed", F.lit(0))).cast("bigint").alias("lost_after_ack"),
-    )
+def sent_vs_landed_by_run(send_log: DataFrame, appends: DataFrame) -> DataFrame:
+    """Per producer run: sends, callback outcomes, and what the broker really appended.
 
+    ``lost_after_ack`` counts sends reported as delivered that were never
+    appended, ``landed_after_error`` those reported as failed that were, and
+    ``landed_twice`` those appended more than once.
+    """
+    delivered, landed = F.col("partition").isNotNull(), F.col("appends").isNotNull()
+    return _sends_and_appends(send_log, appends).groupBy("run_id", "topic").agg(
+        F.count("*").alias("sent"),
+        F.count_if(delivered).alias("callback_delivered"),
+        F.count_if(~delivered).alias("callback_failed"),
+        F.count_if(landed).alias("landed"),
+        F.count_if(delivered & ~landed).alias("lost_after_ack"),
+        F.count_if(~delivered & landed).alias("landed_after_error"),
+        F.count_if(F.col("appends") > 1).alias("landed_twice"),
+    )
+
+
+SENT_VS_LANDED_BY_RUN_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, seq) run_id, seq, topic, partition FROM send_log),
+a AS (SELECT run_id, seq, count(DISTINCT (topic, partition, "offset")) AS n FROM message_appends GROUP BY 1, 2)
+SELECT s.run_id, s.topic, count(*) AS sent, count(s.partition) AS callback_delivered,
+       count(*) - count(s.partition) AS callback_failed, count(a.n) AS landed,
+       count(*) FILTER (WHERE s.partition IS NOT NULL AND a.n IS NULL) AS lost_after_ack,
+       count(*) FILTER (WHERE s.partition IS NULL AND a.n IS NOT NULL) AS landed_after_error,
+       count(*) FILTER (WHERE a.n > 1) AS landed_twice
+FROM s LEFT JOIN a ON s.run_id = a.run_id AND s.seq = a.seq GROUP BY 1, 2
+"""
 
-def send_to_land_latency(send_log: DataFrame, landed: DataFrame) -> DataFrame:
-    """Latency from send to landing per topic: matched sends and approximate percentiles.
 
-    The landing time is the message timestamp, which is the producer's create
-    time on create-time topics and the broker's append time otherwise.
-    """
-    pairs = _sends_matched_to_landings(send_log, landed).where(F.col("offset").isNotNull())
-    lat_ms = (F.unix_micros("landed_at") - F.unix_micros("sent_at")) / F.lit(1000.0)
-    q = F.percentile_approx(lat_ms, [0.5, 0.9, 0.99], 10_000)
-    return (
-        pairs.groupBy("topic")
-        .agg(
-            F.count(F.lit(1)).alias("matched_sends"),
-            F.avg(lat_ms).alias("avg_ms"),
-            q.alias("_q"),
-            F.max(lat_ms).alias("max_ms"),
-        )
-        .select(
-            "topic",
-            "matched_sends",
-            "avg_ms",
-            F.col("_q")[0].alias("p50_ms"),
-            F.col("_q")[1].alias("p90_ms"),
-            F.col("_q")[2].alias("p99_ms"),
-            "max_ms",
-        )
+def send_to_land_latency(send_log: DataFrame, appends: DataFrame) -> DataFrame:
+    """Milliseconds from each send to its first append by the broker, per topic: mean, approximate percentiles, largest."""
+    landed = _sends_and_appends(send_log, appends).where("appends IS NOT NULL")
+    ms = (F.unix_micros("appended_at") - F.unix_micros("sent_at")) / F.lit(1000.0)
+    found = landed.groupBy("topic").agg(
+        F.count("*").alias("matched_sends"),
+        F.avg(ms).alias("avg_ms"),
+        F.percentile_approx(ms, [0.5, 0.9, 0.99], 10_000).alias("_q"),
+        F.max(ms).alias("max_ms"),
     )
+    percentiles = [F.col("_q")[i].alias(name) for i, name in enumerate(("p50_ms", "p90_ms", "p99_ms"))]
+    return found.select("topic", "matched_sends", "avg_ms", *percentiles, "max_ms")
 
 
 def producer_host_failures(runs: DataFrame, send_log: DataFrame) -> DataFrame:

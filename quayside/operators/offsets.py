@@ -252,7 +252,8 @@ def archive_lag(archive: DataFrame, committed_at) -> DataFrame:
     )
     ends = ends.withColumn("committed_end", F.coalesce("_first_after", F.col("latest_offset") + 1))
     pending = (
-        msgs.join(ends.select(*PART, "committed_end"), PART)
+        # One row for each topic partition.
+        msgs.join(F.broadcast(ends.select(*PART, "committed_end")), PART)
         .where(F.col("offset") >= F.col("committed_end"))
         .groupBy(*PART)
         .agg(F.count(F.lit(1)).alias("_pending"), F.min("timestamp").alias("oldest_pending_ts"))
@@ -280,6 +281,35 @@ GROUP BY 1, 2, 3, 4
 """
 
 
+def appended_and_archived(archive: DataFrame, appends: DataFrame) -> DataFrame:
+    """Every message id in the archive or the broker's record, once: when it was appended (null: not recorded) and whether it is archived."""
+    held = archive.select(*MESSAGE_ID, F.lit(None).cast("timestamp").alias("appended_at"), F.lit(True).alias("archived"))
+    recorded = appends.select(*MESSAGE_ID, "appended_at", F.lit(False).alias("archived"))
+    return held.union(recorded).groupBy(*MESSAGE_ID).agg(F.min("appended_at").alias("appended_at"), F.max("archived").alias("archived"))
+
+
+def archive_completeness(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages appended, archived, missing from the archive and missing from the record."""
+    appended, archived = F.col("appended_at").isNotNull(), F.col("archived")
+    return messages.groupBy("topic", F.col("partition").alias("msg_partition")).agg(
+        F.count_if(appended).alias("appended"),
+        F.count_if(archived).alias("archived"),
+        F.count_if(appended & ~archived).alias("missing"),
+        F.count_if(archived & ~appended).alias("unrecorded"),
+        F.min(F.when(~archived, F.col("appended_at"))).alias("first_missing_at"),
+    )
+
+
+ARCHIVE_COMPLETENESS_SQL = """
+WITH a AS (SELECT topic, partition, "offset", min(appended_at) AS appended FROM message_appends GROUP BY ALL),
+m AS (SELECT DISTINCT topic, partition, "offset", true AS held FROM topic_messages)
+SELECT topic, partition AS msg_partition, count(a.appended) AS appended, count(held) AS archived,
+       count(*) FILTER (WHERE held IS NULL) AS missing, count(*) FILTER (WHERE a.appended IS NULL) AS unrecorded,
+       min(a.appended) FILTER (WHERE held IS NULL) AS first_missing_at
+FROM a FULL JOIN m USING (topic, partition, "offset") GROUP BY 1, 2
+"""
+
+
 def dedup_by_message_id(archive: DataFrame) -> DataFrame:
     """One row per message id, envelope unchanged; equal payloads under other ids stay."""
     return one_row_per_id(archive)

@@ -193,11 +193,11 @@ def resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sent_vs_landed_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.sent_vs_landed_by_run(read_table(spark, data_dir, "send_log"), _messages(spark, data_dir))
+    return delivery.sent_vs_landed_by_run(read_table(spark, data_dir, "send_log"), read_table(spark, data_dir, "message_appends"))
 
 
 def send_to_land_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.send_to_land_latency(read_table(spark, data_dir, "send_log"), _messages(spark, data_dir))
+    return delivery.send_to_land_latency(read_table(spark, data_dir, "send_log"), read_table(spark, data_dir, "message_appends"))
 
 
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.decode import PROFILE_FIELDS
 from quayside.functions.encode import decode_rows, json_message, json_text
-from quayside.functions.envelope import ENVELOPE_COLUMNS, distinct_messages
+from quayside.functions.envelope import ENVELOPE_COLUMNS, MESSAGE_ID, distinct_messages
 from quayside.functions.normalize import strip_space
-from quayside.operators import payloads, registry
+from quayside.operators import offsets, payloads, registry
 from quayside.operators.ordered import offset_bucket
 from quayside.plans.workspace import Workspace
 from quayside.sources import archive
+from quayside.sources.object_store import apply_s3a_settings
 from quayside.sources.tables import read_table
 from quayside.sources.topics import DirectoryTopics
 from quayside.streaming import jobs
@@ -40,15 +41,16 @@ def _parsed_profiles(messages: DataFrame) -> DataFrame:
 def profile_publish_run(spark: SparkSession, data_dir: str, topic: str = "user-profiles") -> DataFrame:
     """Publish every profile record as one keyless JSON message and read the topic back.
 
-    ``record_id`` is not sent. The delivery report (messages per partition) is
-    available from the publish result; a failed write raises.
+    ``record_id`` is not sent. The delivery report (messages sent, delivered
+    and failed per partition) is written beside the topic; a failed write raises.
     """
     ws = Workspace.fresh(spark, "publish")
     store = DirectoryTopics(ws.path("topics"))
     records = read_table(spark, data_dir, "profile_records")
     msgs = records.select(json_message(list(PROFILE_FIELDS)).alias("value"), F.lit(topic).alias("topic"))
     result = store.publish(msgs, {topic: _partitions(spark, data_dir, topic, 12)})
-    out = _parsed_profiles(result.messages)
+    result.report().write.parquet(ws.path("deliveries"))
+    out = _parsed_profiles(store.read(spark))
     return out.select(
         *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
         "topic",
@@ -69,14 +71,14 @@ def signup_keyed_publish(spark: SparkSession, data_dir: str, topic: str = "signu
         json_message(list(PROFILE_FIELDS)).alias("value"),
         F.lit(topic).alias("topic"),
     )
-    result = store.publish(
+    store.publish(
         msgs,
         {topic: _partitions(spark, data_dir, topic, 6)},
         order=["record_id"],
         order_bucket=offset_bucket("record_id"),
         timestamp_type=1,
     )
-    out = _parsed_profiles(result.messages)
+    out = _parsed_profiles(store.read(spark))
     return out.select(
         F.col("key").cast("string").alias("key_text"),
         *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
@@ -91,8 +93,8 @@ def failed_send_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     store = DirectoryTopics(ws.path("topics"))
     sends = read_table(spark, data_dir, "send_log").dropDuplicates(["run_id", "seq"])
     failed = sends.where(F.col("error").isNotNull()).select("value", "topic")
-    result = store.publish(failed, read_table(spark, data_dir, "topic_config"))
-    return result.messages.select(
+    store.publish(failed, read_table(spark, data_dir, "topic_config"))
+    return store.read(spark).select(
         "topic",
         "value",
         F.col("key").isNull().alias("msg_key_null"),
@@ -113,7 +115,7 @@ def archive_replay_to_topic(
     )
     n = _partitions(spark, data_dir, source_topic, 1)
     result = store.publish(msgs, {target_topic: n}, order=["source_offset"], order_bucket=offset_bucket("source_offset"))
-    return result.messages.select(
+    return result.landed().select(
         F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"), "key", "value", "source_offset"
     )
 
@@ -138,7 +140,7 @@ def paced_feed(
     q.awaitTermination(1200)
     run_until_idle(q)
     receipts = spark.read.parquet(f"{ws.path('topics')}/_publish/*/receipt")
-    out = _parsed_profiles(receipts)
+    out = _parsed_profiles(store.read(spark).join(receipts.select(*MESSAGE_ID, "batch_id"), MESSAGE_ID))
     return out.select(
         "batch_id",
         *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
@@ -272,7 +274,8 @@ def topic_offset_range_read(
         (F.col("_first") + start_after_first).alias("_start"),
         (F.col("_first") + start_after_first + length).alias("_end"),
     )
-    j = m.join(ranges, "partition")
+    # One row for each partition of the topic, so no payload is shuffled.
+    j = m.join(F.broadcast(ranges), "partition")
     return j.where((F.col("offset") >= F.col("_start")) & (F.col("offset") < F.col("_end"))).select(*ENVELOPE_COLUMNS)
 
 
@@ -291,7 +294,7 @@ def topic_timestamp_start_read(
     m = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
     t0 = F.lit(instant).cast("timestamp")
     starts = m.where(F.col("timestamp") >= t0).groupBy("partition").agg(F.min("offset").alias("_start"))
-    return m.join(starts, "partition").where(F.col("offset") >= F.col("_start")).select(*ENVELOPE_COLUMNS)
+    return m.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("_start")).select(*ENVELOPE_COLUMNS)
 
 
 TOPIC_TIMESTAMP_START_READ_SQL = """
@@ -302,22 +305,45 @@ FROM t JOIN s USING (partition) WHERE t."offset" >= s.s
 """
 
 
-def object_store_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archiver with separate data and checkpoint URIs, here on the shared file system.
+def object_store_archive(
+    spark: SparkSession,
+    data_dir: str,
+    data_uri: str | None = None,
+    checkpoint_uri: str | None = None,
+    endpoint: str | None = None,
+    access_key: str | None = None,
+    secret_key: str | None = None,
+    tls: bool = True,
+) -> DataFrame:
+    """Run the archiver with data and checkpoint under separate URIs, then read the archive.
 
-    Against S3-compatible storage, apply ``object_store.s3a_settings`` to the
-    session first and pass ``s3a://`` URIs; the job itself is unchanged.
+    With an ``endpoint``, the session gets the settings for S3-compatible
+    storage (static keys, path-style access) and both URIs are ``s3a://``.
+    Without URIs, the job writes below the session's checkpoint folder.
     """
     from quayside.plans.streams import envelope_stream
 
+    if endpoint is not None:
+        apply_s3a_settings(spark, endpoint=endpoint, access_key=access_key, secret_key=secret_key, tls=tls)
     ws = Workspace.fresh(spark, "object-store")
-    data_uri = _as_uri(ws.path("bucket/data"))
-    checkpoint_uri = _as_uri(ws.path("bucket/spark/checkpoint"))
+    data_uri = data_uri or _as_uri(ws.path("bucket/data"))
+    checkpoint_uri = checkpoint_uri or _as_uri(ws.path("bucket/spark/checkpoint"))
     q = start_archive(envelope_stream(spark, data_dir), data_uri, checkpoint_uri)
     run_until_idle(q)
     return archive.read_archive(spark, data_uri)
 
 
+def archive_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the archive with the broker's record of appended messages, per topic partition.
+
+    The ids of all messages that the archive lacks are written to a table, to fetch them again.
+    """
+    ws = Workspace.fresh(spark, "completeness")
+    messages = offsets.appended_and_archived(read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "message_appends"))
+    messages.where("NOT archived").select(*MESSAGE_ID).write.parquet(ws.path("missing"))
+    return offsets.archive_completeness(messages)
+
+
 def _as_uri(path: str) -> str:
     return path if "://" in path or path.startswith("file:") else f"file://{path}"
 

@@ -34,12 +34,19 @@ def _committed_batches(spark: SparkSession, directory: str) -> list[str]:
     return [n for n in fs.list_names(spark, directory) if not n.startswith(".")]
 
 
+def _writers(archive_path: str) -> str:
+    """Folder with an empty file named after the id of the query that writes the archive; readers skip it."""
+    return f"{archive_path.rstrip('/')}/_writers"
+
+
 def check_restart(spark: SparkSession, archive_path: str, checkpoint: str) -> None:
     """Refuse a start that would silently skip or repeat archived data.
 
     * The archive has sink commits but the checkpoint has planned no batch: a
       new checkpoint on an old archive. A checkpoint that planned its first
       batch and stopped before committing it resumes safely.
+    * The archive was written with another checkpoint. The sink would skip the
+      batch ids it already has, and their rows would be lost.
     * The archive holds data files but no sink log: another kind of writer
       produced it, and the file sink would hide those files from readers.
     """
@@ -50,6 +57,9 @@ def check_restart(spark: SparkSession, archive_path: str, checkpoint: str) -> No
             f"archive {archive_path} has committed batches but checkpoint {checkpoint} has none; "
             "restart with the archive's own checkpoint"
         )
+    writers = _committed_batches(spark, _writers(archive_path))
+    if sink_log and writers and spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first().id not in writers:
+        raise UnsafeRestart(f"archive {archive_path} was not written with checkpoint {checkpoint}")
     if not sink_log and fs.has_data_files(spark, archive_path):
         raise UnsafeRestart(f"{archive_path} holds files written by another kind of writer")
 
@@ -77,7 +87,9 @@ def start_archive(
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start(archive_path)
+    query = writer.start(archive_path)
+    fs.write_marker(spark, f"{_writers(archive_path)}/{query.id}")
+    return query
 
 
 @dataclass
@@ -88,7 +100,7 @@ class RunReport:
     rows: int = 0
 
 
-def run_until_idle(query: StreamingQuery, timeout_seconds: float = 600.0) -> RunReport:
+def run_until_idle(query: StreamingQuery) -> RunReport:
     """Process everything available, then stop; report rows per batch.
 
     Raises the query's own error if it failed.
@@ -110,7 +122,9 @@ def run_until_idle(query: StreamingQuery, timeout_seconds: float = 600.0) -> Run
             raise RuntimeError(f"streaming query failed: {err}")
 
 
-def await_finish(query: StreamingQuery, timeout_seconds: float = 600.0) -> RunReport:
-    """Wait for an ``availableNow`` query to end by itself and report its progress."""
-    query.awaitTermination(timeout_seconds)
-    return run_until_idle(query, timeout_seconds)
+def await_finish(query: StreamingQuery, timeout_seconds: float = 86_400.0) -> RunReport:
+    """Wait for an ``availableNow`` query to end by itself and report its progress; stop it and raise if it takes longer."""
+    if not query.awaitTermination(timeout_seconds):
+        query.stop()
+        raise TimeoutError(f"streaming query still ran after {timeout_seconds} s")
+    return run_until_idle(query)

@@ -28,6 +28,8 @@ CASES = {
     "delivery_report": (batch.delivery_report, delivery.DELIVERY_REPORT_SQL),
     "delivery_failure_summary": (batch.delivery_failure_summary, delivery.DELIVERY_FAILURE_SUMMARY_SQL),
     "producer_run_summary": (batch.producer_run_summary, delivery.PRODUCER_RUN_SUMMARY_SQL),
+    "sent_vs_landed_by_run": (batch.sent_vs_landed_by_run, delivery.SENT_VS_LANDED_BY_RUN_SQL),
+    "archive_completeness_audit": (publishing.archive_completeness_audit, offsets.ARCHIVE_COMPLETENESS_SQL),
     "resend_detection": (batch.resend_detection, delivery.RESEND_DETECTION_SQL),
     "json_message_encode": (publishing.json_message_encode, publishing.JSON_MESSAGE_ENCODE_SQL),
     "topic_offset_range_read": (publishing.topic_offset_range_read, publishing.TOPIC_OFFSET_RANGE_READ_SQL),
@@ -51,7 +53,7 @@ def test_matches_sql(spark, data_root, name):
     assert_same(fn(spark, folder), folder, sql)
 
 
-ODD = ["partition_offset_summary", "offset_gap_report", "duplicate_envelope_report", "late_message_report",
+ODD = ["sent_vs_landed_by_run", "archive_completeness_audit", "partition_offset_summary", "offset_gap_report", "duplicate_envelope_report", "late_message_report",
        "compacted_topic_view", "envelope_validation_report", "delivery_report", "producer_run_summary",
        "hourly_topic_volume", "payload_size_stats", "events_round_trip", "json_message_encode",
        "hot_payload_topk", "delivery_failure_summary", "keyed_topic_hot_keys", "topic_archive_stream",
@@ -64,3 +66,8 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
     fn, sql = CASES[name]
     folder = f"{data_root}/odd"
     assert_same(fn(spark, folder), folder, sql)
+
+
+def test_no_message_lands_before_it_is_sent(spark, data_root):
+    rows = batch.send_to_land_latency(spark, f"{data_root}/sf0.01").collect()
+    assert rows and all(0 <= r.p50_ms <= r.p90_ms <= r.p99_ms <= r.max_ms for r in rows)

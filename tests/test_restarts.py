@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.envelope import ENVELOPE_COLUMNS
 from quayside.plans import streams
-from quayside.sources.topics import DirectoryTopics
-from quayside.streaming.archiver import UnsafeRestart, check_restart
+from quayside.sources.topics import DirectoryTopics, PublishResult
+from quayside.streaming import jobs
+from quayside.streaming.archiver import UnsafeRestart, await_finish, check_restart, start_archive
 
 
 def test_replay_completes_a_half_finished_append(spark, tmp_path):
@@ -44,3 +45,32 @@ def test_restart_guard(spark, tmp_path):
 def test_missing_source_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         streams.topic_archive_stream(spark, str(tmp_path))
+
+
+def test_checkpoint_of_another_archive_is_refused(spark, tmp_path):
+    store = DirectoryTopics(f"{tmp_path}/topics")
+    rows = spark.range(5).select(F.col("id").cast("string").cast("binary").alias("value"), F.lit("t").alias("topic"))
+    store.publish(rows, {"t": 1})
+    for name in ("a", "b"):
+        await_finish(start_archive(store.read_stream(spark, "t"), f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint", available_now=True))
+    check_restart(spark, f"{tmp_path}/a", f"{tmp_path}/a-checkpoint")
+    with pytest.raises(UnsafeRestart):
+        check_restart(spark, f"{tmp_path}/a", f"{tmp_path}/b-checkpoint")
+
+
+def test_report_names_messages_that_the_topic_lacks(spark, tmp_path):
+    rows = spark.range(6).select(F.col("id").cast("string").cast("binary").alias("value"), F.lit("t").alias("topic"))
+    sent = DirectoryTopics(f"{tmp_path}/whole").publish(rows, {"t": 1})
+    # The same topic with one message lost.
+    sent.messages.where("offset <> 3").select(*ENVELOPE_COLUMNS).write.partitionBy("topic").parquet(f"{tmp_path}/part")
+    result = PublishResult(sent.run_id, sent.messages, DirectoryTopics(f"{tmp_path}/part"))
+    assert [tuple(r) for r in result.report().collect()] == [("t", 0, 6, 5, 1)]
+    assert result.landed().count() == 5
+
+
+def test_instalments_start_at_zero_whatever_the_input_layout(spark, tmp_path):
+    records = spark.range(0, 6, 1, 3).where("id >= 4").select(F.col("id").cast("string").alias("name"))
+    target = jobs.TopicTarget(DirectoryTopics(f"{tmp_path}/topics"), "t", 1)
+    await_finish(jobs.paced_feed(spark, records, ["name"], f"{tmp_path}/staged", target, f"{tmp_path}/checkpoint", 1, available_now=True))
+    receipts = spark.read.parquet(f"{tmp_path}/topics/_publish/*/receipt")
+    assert sorted(r.batch_id for r in receipts.collect()) == [0, 1]
