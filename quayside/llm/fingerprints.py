@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,8 +107,8 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     return add_fingerprint(documents, kept_cells(documents), "text", "fingerprint")
 
 
-def with_next(documents: DataFrame, cells: bytes, range_rows: int = 2000) -> DataFrame:
-    """Fingerprint documents and add ``next``, the text and fingerprint of each one's neighbour.
+def with_next(documents: DataFrame, range_rows: int = 2000) -> DataFrame:
+    """Add ``next``, the text of each document's neighbour.
 
     The neighbour has the next smaller doc_id; after the last document comes
     the first. The ids are cut into ranges of about ``range_rows`` documents,
@@ -124,16 +125,13 @@ def with_next(documents: DataFrame, cells: bytes, range_rows: int = 2000) -> Dat
     def range_of(ids: pd.Series) -> pd.Series:
         return pd.Series(-np.searchsorted(cuts, ids), dtype="int64")
 
-    found = F.struct("text", "fingerprint")
-    own = add_fingerprint(documents, cells, "text", "fingerprint").withColumn("range", range_of("doc_id"))
     ordered = Window.partitionBy("range").orderBy(F.col("doc_id").desc(), "text")
     # One row for each range: the id at its top, and the range before it (before the first: the last).
     tops = documents.groupBy(range_of("doc_id").alias("range")).agg(F.max("doc_id").alias("top"))
     before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
     tops = keep(tops.select(before.alias("range"), F.col("top").alias("doc_id")), "next-ranges")
-    heads = documents.join(tops, "doc_id").groupBy("range").agg(F.min("text").alias("text"))
-    heads = keep(add_fingerprint(heads, cells, "text", "fingerprint").select("range", found.alias("head")), "next-heads")
-    within = own.withColumn("next", F.lead(found).over(ordered))
+    heads = keep(documents.join(tops, "doc_id").groupBy("range").agg(F.min("text").alias("head")), "next-heads")
+    within = documents.withColumn("range", range_of("doc_id")).withColumn("next", F.lead("text").over(ordered))
     return within.join(heads, "range").withColumn("next", F.coalesce("next", "head")).drop("range", "head")
 
 
@@ -148,26 +146,26 @@ def half_edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     cells = kept_cells(documents)
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
-    pairs = with_next(documents, cells).select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        edited.alias("edited"),
-        F.sha2(edited, 256).alias("edited_sha256"),
-        "fingerprint",
-        F.col("next.fingerprint").alias("next_fingerprint"),
-    )
-
-    @F.pandas_udf("double")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
-
-    return add_fingerprint(pairs, cells, "edited", "edited_fingerprint").select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        alike("fingerprint", "edited_fingerprint").alias("near_edited"),
-        alike("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
+    rows = with_next(documents).select("doc_id", "text", "next", edited.alias("edited"))
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finger = Fingerprinter(cells)
+        # Neighbours mostly follow each other, so a text's fingerprint is at hand from the row before.
+        last, known = None, ""
+        for part in parts:
+            out = []
+            for text, following, edit in zip(part.text, part.next, part.edited, strict=True):
+                own = known if text == last else finger(text)
+                last, known = following, finger(following)
+                changed = finger(edit)
+                out.append((own, changed, likeness(own, changed), likeness(own, known)))
+            found = pd.DataFrame(out, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+            yield found.assign(
+                doc_id=part.doc_id.to_numpy(),
+                n_chars=[len(x) for x in part.text],
+                edited_sha256=[hashlib.sha256(x.encode("utf-8")).hexdigest() for x in part.edited],
+            )
+
+    columns = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return rows.mapInPandas(compare, columns)

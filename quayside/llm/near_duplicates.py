@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -136,6 +136,38 @@ def _rest_of_buckets(classes: DataFrame, open_ids: DataFrame, groups: DataFrame,
     return paired.join(sets, "doc_id").groupBy("key", "c", "d").applyInPandas(links, "a long, b long").distinct()
 
 
+def link_classes(
+    classes: DataFrame, tables: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int = PERCENT
+) -> DataFrame:
+    """Links (a, b) that join all similar ``classes`` which share a bucket, directly or through others.
+
+    ``classes`` has doc_id and keys, ``tables`` a row (key, doc_id) for each
+    bucket of each. ``sets_of`` takes a table of doc_id and returns the
+    distinct shingles of each as doc_id and shingles.
+
+    First, each class is compared with its buckets' first one, which settles
+    groups of any size without listing their pairs. Then buckets whose classes
+    are not all in one group are gone through.
+    """
+    buckets = tables.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = keep(tables.join(buckets.select("key", "first"), "key").groupBy("doc_id", "first").agg(F.lit(1).alias("met")), "near-candidates")
+    # A bucket's first class is in it too, so this also names every class that met another.
+    met = pairs.select("doc_id").union(pairs.select("first")).distinct()
+    sets = keep(sets_of(met), "near-sets")
+    stars = pairs.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    links = keep(_confirmed(stars, sets, percent), "near-links")
+
+    groups = keep(connected_components(links).withColumnRenamed("node", "doc_id"), "near-groups")
+    names = stars
+    for end in ("a", "b"):
+        label = groups.select(F.col("doc_id").alias(end), F.col("component").alias(f"group_{end}"))
+        names = names.join(label, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    apart = names.where("group_a <> group_b")
+    open_first = apart.select(F.col("a").alias("first")).distinct()
+    open_ids = pairs.join(open_first, "first").select("doc_id").union(open_first).distinct()
+    return links.union(keep(_rest_of_buckets(classes, open_ids, groups, sets, percent), "near-more-links"))
+
+
 def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT) -> DataFrame:
     """Group the documents whose texts are near-duplicates, directly or through others.
 
@@ -151,35 +183,20 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = P
     with equal doc_id belong to one group. An empty table gives an empty result.
 
     Documents with equal sets count as one throughout. The others meet in the
-    buckets of many tables. First, each is compared with its buckets' first
-    document, which settles groups of any size without listing their pairs.
-    Then buckets whose documents are not all in one group are gone through.
+    buckets of many tables.
     """
     documents = texts_by_id(documents)
     signed = keep(sign_documents(documents, words), "near-signatures")
     same = signed.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles")
     classes = keep(same.agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "near-classes")
 
-    tables = _tables(classes)
-    buckets = tables.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = keep(tables.join(buckets.select("key", "first"), "key").groupBy("doc_id", "first").agg(F.lit(1).alias("met")), "near-candidates")
-    # A bucket's first document is in it too, so this also names every document that met another.
-    met = pairs.select("doc_id").union(pairs.select("first")).distinct()
-    sets = keep(shingle_sets(documents.join(met, "doc_id"), words).dropDuplicates(["doc_id"]), "near-sets")
-    stars = pairs.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    links = keep(_confirmed(stars, sets, percent), "near-links")
-
-    groups = keep(connected_components(links).withColumnRenamed("node", "doc_id"), "near-groups")
-    names = stars
-    for end in ("a", "b"):
-        label = groups.select(F.col("doc_id").alias(end), F.col("component").alias(f"group_{end}"))
-        names = names.join(label, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-    apart = names.where("group_a <> group_b")
-    open_first = apart.select(F.col("a").alias("first")).distinct()
-    open_ids = pairs.join(open_first, "first").select("doc_id").union(open_first).distinct()
-    more = keep(_rest_of_buckets(classes, open_ids, groups, sets, percent), "near-more-links")
-
-    final = connected_components(links.union(more)).withColumnsRenamed({"node": "first"})
+    links = link_classes(
+        classes,
+        _tables(classes),
+        lambda met: shingle_sets(documents.join(met, "doc_id"), words).dropDuplicates(["doc_id"]),
+        percent,
+    )
+    final = connected_components(links).withColumnsRenamed({"node": "first"})
     members = signed.join(classes.select("h1", "h2", "n_shingles", F.col("doc_id").alias("first")), ["h1", "h2", "n_shingles"], "left")
     component = F.coalesce("component", "first", "doc_id")
     return members.join(final, "first", "left").select(

@@ -151,6 +151,37 @@ def test_passages_are_found_inside_lines(spark):
     assert {r.doc_id for r in found if r.removed} == set(range(3, 20, 2))
 
 
+def test_similar_passages_are_grouped_as_by_brute_force(spark):
+    # Each passage differs from the next by the words at its ends, so many are linked only through others.
+    rng = random.Random(8)
+    texts = []
+    for i in range(12):
+        words = text_of(i, 400).split(" ")
+        for _ in range(6):
+            words[rng.randrange(len(words))] = rng.choice(VOCABULARY)
+            texts.append(" ".join(words))
+    sets, where = [], []
+    for i, text in enumerate(texts):
+        words, first, last = passages.passages(text)
+        for a, b in zip(first.tolist(), last.tolist(), strict=True):
+            where.append((i, a))
+            sets.append({tuple(words[k : k + 5].tolist()) for k in range(a, b - 4)})
+    holders = {}
+    for i, own in enumerate(sets):
+        for shingle in own:
+            holders.setdefault(shingle, []).append(i)
+    group = list(range(len(sets)))
+    for i, own in enumerate(sets):
+        for j in {j for shingle in own for j in holders[shingle] if j < i}:
+            if group[i] != group[j] and 100 * len(own & sets[j]) >= 80 * len(own | sets[j]):
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    expected = {where[i]: where[g] for i, g in enumerate(group) if group.count(g) > 1}
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word): (r.first_doc_id, r.first_first_word) for r in found} == expected
+    assert all(r.removed == ((r.doc_id, r.first_word) != (r.first_doc_id, r.first_first_word)) for r in found)
+
+
 def test_top_k_matches_brute_force(spark):
     values = np.random.default_rng(1).integers(-9, 9, (400, 8))
     values[50:60] = values[0]
