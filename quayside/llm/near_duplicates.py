@@ -85,20 +85,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-def _links_between(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+def _links_between(ids: np.ndarray, groups: np.ndarray, sets: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between documents of different components, by exact intersections of all their shingles."""
-    groups = rows.component.to_numpy()
-    largest = rows.component.mode()[0]
-    outside = np.flatnonzero(groups != largest)
+    names, members = np.unique(groups, return_counts=True)
+    outside = np.flatnonzero(groups != names[members.argmax()])
     if not len(outside):
         return []
-    ids, sizes = rows.doc_id.to_numpy(), rows.shingles.map(len).to_numpy()
-    _, column = np.unique(np.concatenate(list(rows.shingles)), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), sizes)
-    shared = np.zeros((len(outside), len(rows)), np.float32)
-    for start in range(0, column.max() + 1, _SHINGLES_AT_ONCE):
-        inside = (column >= start) & (column < start + _SHINGLES_AT_ONCE)
-        table = np.zeros((len(rows), _SHINGLES_AT_ONCE), np.float32)
+    sizes = np.array([len(x) for x in sets])
+    shingles, column = np.unique(np.concatenate(list(sets)), return_inverse=True)
+    row = np.repeat(np.arange(len(ids)), sizes)
+    shared = np.zeros((len(outside), len(ids)), np.float32)
+    for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+        width = min(_SHINGLES_AT_ONCE, len(shingles) - start)
+        inside = (column >= start) & (column < start + width)
+        table = np.zeros((len(ids), width), np.float32)
         table[row[inside], column[inside] - start] = 1
         shared += table[outside] @ table.T
     linked = 100 * shared >= percent * (sizes[outside][:, None] + sizes - shared)
@@ -112,6 +112,7 @@ def _rest_of_buckets(classes: DataFrame, open_ids: DataFrame, groups: DataFrame,
     ``open_ids`` are the documents of buckets that still hold several
     components. They meet again by the keys of one collection, in chunks, and
     each pair of chunks is compared in one go, whatever the size of the bucket.
+    Buckets of a single chunk share tasks' calls, about a chunk's rows in each.
     Only links between different components leave the task.
     """
     members = (
@@ -120,20 +121,27 @@ def _rest_of_buckets(classes: DataFrame, open_ids: DataFrame, groups: DataFrame,
         .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.posexplode(F.slice("keys", 1, COLLECTION)).alias("i", "a"))
         .select("doc_id", "component", F.xxhash64("i", "a").alias("key"))
     )
-    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    members = keep(members, "near-open")
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+    parcels = (buckets.agg(F.sum("n")).first()[0] or 0) // CHUNK + 1
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
     mine = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    spread = members.join(buckets.where("lo <> hi").select("key", chunks.alias("chunks")), "key").withColumn("mine", mine)
+    spread = members.join(buckets.select("key", chunks.alias("chunks")), "key").withColumn("mine", mine)
     # Chunk c goes to every pair of chunks that has it.
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
-    paired = spread.select("doc_id", "component", "key", "mine", other).select(
-        "doc_id", "component", "key", F.least("mine", "other").alias("c"), F.greatest("mine", "other").alias("d")
+    parcel = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("key"), F.lit(parcels))).otherwise(F.col("key")).alias("parcel")
+    paired = spread.select("doc_id", "component", "key", parcel, "mine", other).select(
+        "doc_id", "component", "key", "parcel", F.least("mine", "other").alias("c"), F.greatest("mine", "other").alias("d")
     )
 
     def links(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_links_between(rows, percent), columns=["a", "b"], dtype="int64")
+        rows = rows.sort_values("key")
+        ids, groups, shingles = (rows[c].to_numpy() for c in ("doc_id", "component", "shingles"))
+        ends = [0, *(np.flatnonzero(np.diff(rows.key)) + 1), len(rows)]
+        found = [x for a, b in zip(ends, ends[1:], strict=False) for x in _links_between(ids[a:b], groups[a:b], shingles[a:b], percent)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return paired.join(sets, "doc_id").groupBy("key", "c", "d").applyInPandas(links, "a long, b long").distinct()
+    return paired.join(sets, "doc_id").groupBy("parcel", "c", "d").applyInPandas(links, "a long, b long").distinct()
 
 
 def link_classes(
