@@ -60,28 +60,12 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy decoding.
-
-    A large input already arrives in many splits and is left alone; a table
-    held in a few large files (one row group is one task) would otherwise be
-    decoded by one or two tasks.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_payload_object(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_obj`` (variant of the payload object, or null) and ``_empty``.
 
     ``_obj`` is set only when the bytes are valid UTF-8 holding exactly one
     JSON object and nothing after it but white space.
     """
-    df = spread_for_cpu(df)
     v = F.col(value)
     text = F.col("_text")
     staged = (

@@ -16,8 +16,8 @@ from quayside.functions.lineage import materialize
 from quayside.operators.ordered import next_in_group
 from quayside.functions.normalize import email_domain, email_key, gender_norm, name_norm, title_norm
 
-# Below this estimate a distinct count is recomputed exactly.
-EXACT_BELOW = 1000
+# Logarithm of a distinct-count sketch's entries; counts of fewer items are exact.
+SKETCH_BITS = 14
 
 
 def ok_profiles(archive: DataFrame, *extra: str) -> DataFrame:
@@ -28,30 +28,21 @@ def ok_profiles(archive: DataFrame, *extra: str) -> DataFrame:
     return ok.distinct()
 
 
-def distinct_estimate(df: DataFrame, keys: list[str], item: str, out: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct ``item`` per group: HyperLogLog++ for large groups, exact for small ones.
+def distinct_estimate(df: DataFrame, keys: list[str], item: str, out: str) -> DataFrame:
+    """Distinct non-null ``item`` per group, from one bounded theta sketch each.
 
-    The estimate pass keeps one bounded sketch per group. Groups whose estimate
-    is under ``EXACT_BELOW`` are counted again exactly; each of them holds few
-    distinct items, so that pass is small whatever the row count.
+    A group with fewer items than the sketch has entries is counted exactly; a
+    larger one is estimated to within about one percent.
     """
+    sketch = F.theta_sketch_agg(item, SKETCH_BITS)
     present = df.where(F.col(item).isNotNull())
-    est = present.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (
-        present.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(item).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("bigint").alias(out)
-    )
+    return present.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(out))
 
 
 def approx_distinct_emails(archive: DataFrame) -> DataFrame:
     """Estimated distinct people (normalised emails) per topic."""
     p = ok_profiles(archive).select("topic", email_key(F.col("email")).alias("email_key"))
-    return distinct_estimate(materialize(p), ["topic"], "email_key", "distinct_emails")
+    return distinct_estimate(p, ["topic"], "email_key", "distinct_emails")
 
 
 def email_domain_counts(archive: DataFrame) -> DataFrame:
