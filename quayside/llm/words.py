@@ -47,8 +47,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash for each word of ``text``, in order; none for a null or blank text."""
+    return words_and_lines(text)[0]
+
+
+def words_and_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of ``text``, and for each line feed the number of words before it."""
     if not text:
-        return np.empty(0, _U64)
+        return np.empty(0, _U64), np.empty(0, np.int64)
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~_SPACE[data]
@@ -57,7 +62,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     up, down = _powers(len(data))
     sums = np.zeros(len(data) + 1, _U64)
     np.cumsum(_BYTE[data] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U64))
+    return hashes, np.searchsorted(starts, np.flatnonzero(data == 0x0A))
 
 
 def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import bpe, components, fingerprints, language_model, lines, mixing, near_duplicates, passages, topk, toxicity, url_filter
+from quayside.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,18 +152,30 @@ def test_passages_are_found_inside_lines(spark):
     assert {r.doc_id for r in found if r.removed} == set(range(3, 20, 2))
 
 
+def test_repeated_paragraphs_are_found_whole(spark):
+    # Each planted paragraph stands in two documents, between lines that differ.
+    lengths = [5, 7, 10, 15, 20, 30, 55] * 6
+    planted = [text_of(2000 + i, n) for i, n in enumerate(lengths)]
+    texts = [f"{text_of(3000 + i, 20)}\n{planted[i % len(planted)]}\n{text_of(4000 + i, 20)}" for i in range(2 * len(planted))]
+    found = passages.repeated_passages(documents(spark, texts)).where("paragraph").collect()
+    expected = {(i, 20, lengths[i % len(planted)], i % len(planted), 20, i >= len(planted)) for i in range(len(texts))}
+    assert {(r.doc_id, r.first_word, r.n_words, r.first_doc_id, r.first_first_word, r.removed) for r in found} == expected
+
+
 def test_similar_passages_are_grouped_as_by_brute_force(spark):
     # Each passage differs from the next by the words at its ends, so many are linked only through others.
+    # As much text of its own in the same line keeps each paragraph apart from the others.
     rng = random.Random(8)
     texts = []
     for i in range(12):
         words = text_of(i, 400).split(" ")
         for _ in range(6):
             words[rng.randrange(len(words))] = rng.choice(VOCABULARY)
-            texts.append(" ".join(words))
+            texts.append(" ".join([*words, text_of(1000 + len(texts), 400)]))
     sets, where = [], []
     for i, text in enumerate(texts):
-        words, first, last = passages.passages(text)
+        words = word_hashes(text)
+        first, last = passages.passages(words)
         for a, b in zip(first.tolist(), last.tolist(), strict=True):
             where.append((i, a))
             sets.append({tuple(words[k : k + 5].tolist()) for k in range(a, b - 4)})
