@@ -85,8 +85,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def _spanning(rows: np.ndarray, columns: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """Of links between ``n`` members, fewer than ``n`` that join the same ones."""
+    near = np.zeros((n, n), bool)
+    near[rows, columns] = near[columns, rows] = True
+    left, found = near.any(axis=1), []
+    while left.any():
+        todo = [int(left.argmax())]
+        left[todo] = False
+        while todo:
+            i = todo.pop()
+            met = np.flatnonzero(near[i] & left).tolist()
+            left[met] = False
+            found += [(i, j) for j in met]
+            todo += met
+    return found
+
+
 def _links_between(ids: np.ndarray, groups: np.ndarray, sets: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between documents of different components, by exact intersections of all their shingles."""
+    """Links that join all similar documents of different components, by exact intersections of all their shingles."""
     names, members = np.unique(groups, return_counts=True)
     outside = np.flatnonzero(groups != names[members.argmax()])
     if not len(outside):
@@ -103,7 +120,8 @@ def _links_between(ids: np.ndarray, groups: np.ndarray, sets: np.ndarray, percen
         shared += table[outside] @ table.T
     linked = 100 * shared >= percent * (sizes[outside][:, None] + sizes - shared)
     linked &= groups[outside][:, None] != groups
-    return [(int(ids[outside[i]]), int(ids[j])) for i, j in zip(*np.nonzero(linked), strict=True)]
+    rows, columns = np.nonzero(linked)
+    return [(int(ids[i]), int(ids[j])) for i, j in _spanning(outside[rows], columns, len(ids))]
 
 
 def _rest_of_buckets(classes: DataFrame, open_ids: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -162,6 +162,16 @@ def test_repeated_paragraphs_are_found_whole(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.first_doc_id, r.first_first_word, r.removed) for r in found} == expected
 
 
+def test_edited_paragraphs_are_found_whole(spark):
+    # One changed word in the middle of 50 leaves a similarity of 41 / 51, just over 0.8.
+    planted = [text_of(5000 + i, 50).split(" ") for i in range(30)]
+    edited = [[*words[:25], "changed", *words[26:]] for words in planted]
+    texts = [f"{text_of(6000 + i, 20)}\n{' '.join(words)}\n{text_of(7000 + i, 20)}" for i, words in enumerate(planted + edited)]
+    found = passages.repeated_passages(documents(spark, texts)).where("paragraph").collect()
+    expected = {(i, 20, 50, i % 30, i >= 30) for i in range(60)}
+    assert {(r.doc_id, r.first_word, r.n_words, r.first_doc_id, r.removed) for r in found} == expected
+
+
 def test_similar_passages_are_grouped_as_by_brute_force(spark):
     # Each passage differs from the next by the words at its ends, so many are linked only through others.
     # As much text of its own in the same line keeps each paragraph apart from the others.
