@@ -172,6 +172,22 @@ def test_edited_paragraphs_are_found_whole(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.first_doc_id, r.removed) for r in found} == expected
 
 
+def test_phrases_said_over_and_over_are_passages(spark):
+    # For each period, two documents repeat a phrase for 60 and 70 words inside lines that differ.
+    texts = []
+    for period in range(1, 7):
+        phrase = VOCABULARY[10 * period : 10 * period + period]
+        texts += [" ".join([text_of(8000 + 100 * period + n, 30), *(phrase * n)[:n], text_of(9000 + 100 * period + n, 30)]) for n in (60, 70)]
+    # Short ends of a run can be passages too, so the longest counts.
+    rows = sorted(passages.repeated_passages(documents(spark, texts)).collect(), key=lambda r: r.n_words)
+    found = {r.doc_id: r for r in rows}
+    assert set(found) == set(range(12))
+    for i, r in found.items():
+        run = 60 + 10 * (i % 2)
+        assert r.first_doc_id == i - i % 2 and r.removed == (i % 2 == 1)
+        assert r.first_word >= 30 - 1 and r.first_word + r.n_words <= 30 + run + 1 and r.n_words >= run - 24
+
+
 def test_similar_passages_are_grouped_as_by_brute_force(spark):
     # Each passage differs from the next by the words at its ends, so many are linked only through others.
     # As much text of its own in the same line keeps each paragraph apart from the others.
