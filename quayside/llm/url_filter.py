@@ -57,21 +57,36 @@ def usual_alias(host: Column, path: Column) -> Column:
     )
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments resolved."""
+    segments = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    # The first segment is the empty one before the first slash, which stays.
+    step = lambda done, x: (
+        F.when(x == ".", done).when(x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(x)))
+    )
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges (a, b) between the addresses of pages and those they redirect to or call canonical.
 
     An address is the lower-cased host and the path. Links come from each
-    page's canonical link and refresh element, resolved against its host, and
-    from the usual redirects between variants of one address.
+    page's canonical link and refresh element, resolved against its host and
+    folder, and from the usual redirects between variants of one address.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     own = pages.select(host.alias("host"), path.alias("path"), "html").where("host <> ''")
 
     def declared(pattern: str) -> Column:
         to = F.regexp_extract("html", pattern, 1)
+        full = F.when(to.startswith("//"), F.concat(F.lit("http:"), to)).otherwise(to)
+        inner = F.regexp_extract(to, r"^[^?#]*", 0)
+        folder = F.concat(F.lit("/"), F.regexp_extract("path", r"(?s)^/(.*/)?", 1))
         return (
-            F.when(to.contains("://"), F.concat(host_of(to), path_of(to)))
-            .when(to.startswith("/") & ~to.startswith("//"), F.concat("host", F.regexp_extract(to, r"^[^?#]*", 0)))
+            F.when(full.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.concat(host_of(full), path_of(full)))
+            .when(to.startswith("/"), F.concat("host", _without_dots(inner)))
+            # Other schemes, such as mailto:, name no page.
+            .when((inner != "") & ~to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat("host", _without_dots(F.concat(folder, inner))))
         )
 
     to = F.array(usual_alias(F.col("host"), F.col("path")), declared(_CANONICAL), declared(_REFRESH))

@@ -93,6 +93,15 @@ def test_urls(spark):
     assert found[0].rule == "example.org/es/" and found[4].host == "" and found[1].path == "/de/2"
 
 
+def test_declared_links_are_resolved_against_their_page(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    links = ["//x.com/de/2", "2.html", "../de/./2", "?page=2", "mailto:someone", "/fr/1?to=http://x.com/de/2"]
+    urls = ["http://a.net/1", "http://x.com/de/9", "http://x.com/it/9", "http://b.net/1", "http://c.net/1", "http://d.net/1"]
+    pages = spark.createDataFrame([(u, canonical.format(x)) for u, x in zip(urls, links, strict=True)], "url string, html string")
+    found = {(r.a, r.b) for r in url_filter.page_links(pages).collect()}
+    assert found == {("a.net/1", "x.com/de/2"), ("x.com/de/9", "x.com/de/2.html"), ("x.com/it/9", "x.com/de/2"), ("d.net/1", "d.net/fr/1")}
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(3)
     pool = [text_of(i, rng.choice([3, 9, 10, 11, 15])) for i in range(30)]
