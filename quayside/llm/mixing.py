@@ -30,6 +30,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def _version(documents: DataFrame) -> Column:
+    return F.xxhash64(*(c for c in DOCUMENT_COLUMNS if c in documents.columns)).alias("version")
+
+
 def source_targets(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Per source: its number (from 1), size and target in words.
 
@@ -123,12 +127,12 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
 def lay_out(sized: DataFrame) -> DataFrame:
     """Add ``start``, the number of words before each document in its source.
 
-    ``sized`` has source_no, doc_id and size. Large sources are numbered in
+    ``sized`` has source_no, doc_id, size and version. Large sources are numbered in
     many stretches, so no task sees a whole source.
     """
     spread = sized.withColumn("stretch", F.pmod(F.xxhash64("doc_id"), F.lit(_STRETCHES)))
     before = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("source_no", "stretch").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "stretch").orderBy("doc_id", "size", "version").rowsBetween(Window.unboundedPreceding, -1)
     bases = spread.groupBy("source_no", "stretch").agg(F.sum("size").alias("n")).select("source_no", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     return (
         spread.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
@@ -151,14 +155,15 @@ def mix_sources(
     ``documents`` has doc_id, text and source; other columns are ignored.
     Returns two tables. The first has one row per document: doc_id, size in
     words, source_size, target (of its source), taken (words that the mix takes
-    from it, repeats counted) and start (its place in its source). The second
+    from it, repeats counted), start (its place in its source) and version (a
+    hash that tells documents of equal doc_id apart). The second
     has the blocks that the mix takes: source_no, block and times.
 
     A null text has no words and gives none. Documents without a source are one
     source of their own, the last. Rows with equal doc_id are documents of
     their own. An empty table gives empty results.
     """
-    sized = keep(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-sizes")
+    sized = keep(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _version(documents)), "mixing-sizes")
     targets = keep(source_targets(sized, weights, share, most), "mixing-targets")
     placed = lay_out(sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source"))
     placed = keep(placed.withColumn("row", F.monotonically_increasing_id()), "mixing-layout")
@@ -170,7 +175,7 @@ def mix_sources(
     inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
     taken = pieces.join(used, ["source_no", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"))
     out = placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source_no", "start"
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source_no", "start", "version"
     )
     return out, used
 
@@ -198,19 +203,18 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, **how:
     documents = documents.where("doc_id IS NOT NULL").select(*DOCUMENT_COLUMNS)
     chosen, used = mix_sources(documents, block_words=block_words, **how)
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    pieces = chosen.where("taken > 0").select("doc_id", "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
+    pieces = chosen.where("taken > 0").select("doc_id", "version", "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     again = pieces.join(used, ["source_no", "block"]).withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times"))))
     spans = F.sort_array(F.collect_list(F.struct(
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("a"),
         F.least("size", (F.col("block") + 1) * block_words - F.col("start")).alias("b"),
     )))
-    cuts = again.groupBy("doc_id", "size", "start", "source_no", "turn").agg(spans.alias("spans")).select(
-        "doc_id", "size", F.col("spans.a").alias("firsts"), F.col("spans.b").alias("lasts")
+    cuts = again.groupBy("doc_id", "version", "size", "start", "source_no", "turn").agg(spans.alias("spans")).select(
+        "doc_id", "version", F.col("spans.a").alias("firsts"), F.col("spans.b").alias("lasts")
     )
     columns = documents.columns
-    # Cuts fit any text of that id and size, should an id repeat.
-    sized = documents.withColumn("size", word_count(F.col("text"))).dropDuplicates(["doc_id", "size"])
-    rows = sized.join(cuts, ["doc_id", "size"])
+    # Should an id repeat, each of its texts has its own cuts; only equal rows share theirs.
+    rows = documents.withColumn("version", _version(documents)).dropDuplicates(["doc_id", "version"]).join(cuts, ["doc_id", "version"])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     cut = rows.select(*columns, "firsts", "lasts").mapInPandas(_cut, fields)
     return cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*columns)

@@ -252,6 +252,12 @@ def test_language_model_adds_up_and_beats_single_words(spark):
     assert found[6].base_score == pytest.approx(single(3) + single(0) + single(3))
 
 
+def test_mix_keeps_texts_of_equal_id_and_length_apart(spark):
+    texts = [text_of(i, 64) for i in range(8)]
+    docs = spark.createDataFrame([(1, t, "en", "a", len(t)) for t in texts], SCHEMA)
+    assert {r.text for r in mixing.mixed_documents(docs).collect()} == set(texts)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, text_of(i, 5 + i % 90), "en", "abc"[min(i % 5, 2)], 0) for i in range(900)]
     docs = spark.createDataFrame(rows, SCHEMA)
