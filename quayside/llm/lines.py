@@ -94,7 +94,8 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     # in hash tables; with structs or arrays it would sort all lines.
     documents = texts_by_id(documents)
     words, number = F.col("words"), _number(F.col("doc_id"), F.col("line_no")).alias("number")
-    keys = {f"half{i}": F.when(F.size(words) >= least_words, half) for i, half in enumerate(_halves(words))}
+    # A line of one word less can't go, but a longer one can go for it.
+    keys = {f"half{i}": F.when(F.size(words) >= least_words - 1, half) for i, half in enumerate(_halves(words))}
     lines = _lines(documents).withColumn("words", F.split("line", " "))
     lines = keep(lines.select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), number, *(key.alias(name) for name, key in keys.items())), "lines-all")
     seen = lines.groupBy("h", "g").agg(F.min("number").alias("number"), F.count("*").alias("n"), *(F.max(name).alias(name) for name in keys))
@@ -118,7 +119,7 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     shorter = lacking.join(whole.groupBy("variant").agg(earliest), "variant").withColumn("to_gone", F.lit(-1))
     longer = whole.join(lacking.groupBy("variant").agg(earliest, F.min_by("gone", "number").alias("to_gone")), "variant")
     met = replaced.unionByName(shorter).unionByName(longer).where("to < number")
-    own, other = texts.select("number", F.col("words").alias("x")), texts.select(F.col("number").alias("to"), F.col("words").alias("y"))
+    own, other = texts.where(F.size(words) >= least_words).select("number", F.col("words").alias("x")), texts.select(F.col("number").alias("to"), F.col("words").alias("y"))
     confirmed = met.join(own, "number").join(other, "to").where(_without("x", "gone") == _without("y", "to_gone"))
     nearest = confirmed.groupBy("number").agg(F.min("to").alias("to"))
 

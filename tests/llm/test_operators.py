@@ -124,7 +124,7 @@ def test_lines_match_brute_force(spark):
     for i, text in enumerate(texts):
         for n, line in enumerate(text.split("\n")):
             words = line.split(" ")
-            if any(words == w or (min(len(words), len(w)) >= 10 and near(words, w)) for w in seen):
+            if any(words == w or (len(words) >= 10 and near(words, w)) for w in seen):
                 expected.add((i, n))
             seen.append(words)
     found = {(r.doc_id, r.line_no) for r in lines.repeated_lines(documents(spark, texts)).collect()}
