@@ -87,18 +87,22 @@ def _fit(counts: Iterable[int]) -> float:
 
 
 def _loss(tree: Automaton, settled: int, state: int, price: float) -> float:
-    """By how much merging two states, and those that follow them, worsens the fit, less ``price`` for each number saved.
+    """By how much merging two states, and those that follow them, worsens the fit.
 
-    States are compatible if the loss isn't above 0.
+    They are incompatible, and the loss endless, if any one pair of them loses
+    more than the ``price`` of the state and the numbers that merging it saves.
     """
-    open_pairs, loss = [(settled, state)], 0.0
+    open_pairs, total = [(settled, state)], 0.0
     while open_pairs:
         a, b = open_pairs.pop()
         left, right = tree.counts[a], tree.counts[b]
         both = {s: left.get(s, 0) + right.get(s, 0) for s in left.keys() | right.keys()}
-        loss += _fit(left.values()) + _fit(right.values()) - _fit(both.values()) - price * (len(left) + len(right) - len(both))
+        loss = _fit(left.values()) + _fit(right.values()) - _fit(both.values())
+        if loss > price * (1 + len(left) + len(right) - len(both)):
+            return math.inf
+        total += loss
         open_pairs += [(tree.moves[a][s], after) for s, after in tree.moves[b].items() if s in tree.moves[a]]
-    return loss
+    return total
 
 
 def _fold(tree: Automaton, into: int, state: int) -> None:
@@ -132,7 +136,7 @@ def learn_format(texts: Mapping[str, int]) -> Automaton:
         if state in settled:
             continue
         loss, same = min((_loss(tree, s, state, price), s) for s in settled)
-        if loss > 0:
+        if loss == math.inf:
             settled.append(state)
             waiting += [(state, s) for s in sorted(tree.moves[state])]
             continue
