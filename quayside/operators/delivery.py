@@ -56,6 +56,20 @@ def delivery_report(send_log: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def landing_report(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    """What a publishing run delivered: messages per topic and partition, and the number that failed to land.
+
+    Failures have no partition, so a topic that misses messages gets one row more, with a null partition.
+    """
+    counts = landed.groupBy("topic", "partition").agg(F.count("*").alias("messages"))
+    arrived = counts.groupBy("topic").agg(F.sum("messages").alias("_arrived"))
+    failed = sent.groupBy("topic").agg(F.count("*").alias("_sent")).join(arrived, "topic", "left")
+    failed = failed.withColumn("failed", F.col("_sent") - F.coalesce("_arrived", F.lit(0))).where("failed > 0")
+    return counts.withColumn("failed", F.lit(0).cast("bigint")).unionByName(
+        failed.select("topic", F.lit(None).cast("int").alias("partition"), F.lit(0).cast("bigint").alias("messages"), "failed")
+    )
+
+
 DELIVERY_REPORT_SQL = """
 WITH s AS (SELECT DISTINCT ON (run_id, seq) topic, value, partition, error FROM send_log),
 l AS (SELECT DISTINCT ON (topic, partition, "offset") topic, value FROM topic_messages WHERE value IS NOT NULL),

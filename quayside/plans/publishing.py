@@ -1,28 +1,30 @@
 """Producer-side jobs: encode table rows as messages, publish them, read them back.
 
-Topics live in a directory store under a fresh folder of the session's shared
-checkpoint directory. Partition counts come from ``topic_config`` when the
-topic is registered there.
+Each job takes the topics to publish to as ``store``: a Kafka cluster
+(``KafkaTopics``) or a folder (``ParquetTopics``). Without one it writes to a
+fresh folder below the session's shared checkpoint directory. Partition counts
+come from ``topic_config`` when the topic is registered there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.decode import PROFILE_FIELDS
 from quayside.functions.encode import decode_rows, json_message, json_text
-from quayside.functions.envelope import ENVELOPE_COLUMNS, MESSAGE_ID, distinct_messages
+from quayside.functions.envelope import ENVELOPE_COLUMNS, MESSAGE_ID, one_row_per_id
 from quayside.functions.normalize import strip_space
-from quayside.operators import offsets, payloads, registry
-from quayside.operators.ordered import offset_bucket
+from quayside.operators import delivery, offsets, payloads, registry
 from quayside.plans.workspace import Workspace
 from quayside.sources import archive
 from quayside.sources.object_store import apply_s3a_settings
 from quayside.sources.tables import read_table
-from quayside.sources.topics import DirectoryTopics
+from quayside.sources.topics import ParquetTopics, Topics
 from quayside.streaming import jobs
-from quayside.streaming.archiver import run_until_idle, start_archive
+from quayside.streaming.archiver import await_finish, run_until_idle, start_archive
 
 PROFILE_SCHEMA = ", ".join(f"{f} string" for f in PROFILE_FIELDS)
 EVENTS_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
@@ -34,24 +36,31 @@ def _partitions(spark: SparkSession, data_dir: str, topic: str, default: int) ->
     return int(cfg[0].partitions) if cfg else default
 
 
+def _published(spark: SparkSession, store: Topics, messages: DataFrame, partitions: int | Column = 1, headers: str = "") -> DataFrame:
+    """Publish messages and read back those that arrived, told from others by a run id in their headers."""
+    run = uuid.uuid4().hex
+    store.publish(messages.withColumn("run_id", F.lit(run)), partitions)
+    return store.read(spark, headers=f"run_id string, {headers}".rstrip(", ")).where(F.col("run_id") == run).drop("run_id")
+
+
 def _parsed_profiles(messages: DataFrame) -> DataFrame:
     return decode_rows(messages, PROFILE_SCHEMA)
 
 
-def profile_publish_run(spark: SparkSession, data_dir: str, topic: str = "user-profiles") -> DataFrame:
+def profile_publish_run(spark: SparkSession, data_dir: str, topic: str = "user-profiles", store: Topics | None = None) -> DataFrame:
     """Publish every profile record as one keyless JSON message and read the topic back.
 
-    ``record_id`` is not sent. The delivery report (messages sent, delivered
-    and failed per partition) is written beside the topic; a failed write raises.
+    ``record_id`` is not sent. The delivery report (messages landed per
+    partition, and how many of those sent are missing) is written as a table;
+    a failed write raises.
     """
     ws = Workspace.fresh(spark, "publish")
-    store = DirectoryTopics(ws.path("topics"))
+    store = store or ParquetTopics(ws.path("topics"))
     records = read_table(spark, data_dir, "profile_records")
     msgs = records.select(json_message(list(PROFILE_FIELDS)).alias("value"), F.lit(topic).alias("topic"))
-    result = store.publish(msgs, {topic: _partitions(spark, data_dir, topic, 12)})
-    result.report().write.parquet(ws.path("deliveries"))
-    out = _parsed_profiles(store.read(spark))
-    return out.select(
+    landed = _published(spark, store, msgs, _partitions(spark, data_dir, topic, 12))
+    delivery.landing_report(msgs, landed).write.parquet(ws.path("deliveries"))
+    return _parsed_profiles(landed).select(
         *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
         "topic",
         F.col("partition").alias("msg_partition"),
@@ -60,26 +69,16 @@ def profile_publish_run(spark: SparkSession, data_dir: str, topic: str = "user-p
     )
 
 
-def signup_keyed_publish(spark: SparkSession, data_dir: str, topic: str = "signup-profiles") -> DataFrame:
+def signup_keyed_publish(spark: SparkSession, data_dir: str, topic: str = "signup-profiles", store: Topics | None = None) -> DataFrame:
     """Publish records with an email, keyed by normalised email, in record_id order per key."""
     ws = Workspace.fresh(spark, "signup")
-    store = DirectoryTopics(ws.path("topics"))
+    store = store or ParquetTopics(ws.path("topics"))
     records = read_table(spark, data_dir, "profile_records").where(F.col("email").isNotNull())
-    msgs = records.select(
-        "record_id",
-        F.encode(F.lower(strip_space(F.col("email"))), "UTF-8").alias("key"),
-        json_message(list(PROFILE_FIELDS)).alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-    store.publish(
-        msgs,
-        {topic: _partitions(spark, data_dir, topic, 6)},
-        order=["record_id"],
-        order_bucket=offset_bucket("record_id"),
-        timestamp_type=1,
-    )
-    out = _parsed_profiles(store.read(spark))
-    return out.select(
+    key = F.encode(F.lower(strip_space(F.col("email"))), "UTF-8").alias("key")
+    value = json_message(list(PROFILE_FIELDS)).alias("value")
+    msgs = records.select(key, value, F.lit(topic).alias("topic"), F.col("record_id").alias("offset"))
+    landed = _published(spark, store, msgs, _partitions(spark, data_dir, topic, 6))
+    return _parsed_profiles(landed).select(
         F.col("key").cast("string").alias("key_text"),
         *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
         F.col("partition").alias("msg_partition"),
@@ -87,14 +86,15 @@ def signup_keyed_publish(spark: SparkSession, data_dir: str, topic: str = "signu
     )
 
 
-def failed_send_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_send_republish(spark: SparkSession, data_dir: str, store: Topics | None = None) -> DataFrame:
     """Publish the exact payload of every failed send once more to its own topic, keyless."""
     ws = Workspace.fresh(spark, "retry")
-    store = DirectoryTopics(ws.path("topics"))
-    sends = read_table(spark, data_dir, "send_log").dropDuplicates(["run_id", "seq"])
-    failed = sends.where(F.col("error").isNotNull()).select("value", "topic")
-    store.publish(failed, read_table(spark, data_dir, "topic_config"))
-    return store.read(spark).select(
+    store = store or ParquetTopics(ws.path("topics"))
+    sends = read_table(spark, data_dir, "send_log").where(F.col("error").isNotNull()).dropDuplicates(["run_id", "seq"])
+    counts = read_table(spark, data_dir, "topic_config").select("topic", "partitions")
+    failed = sends.select("value", "topic").join(counts, "topic", "left")
+    spread = F.pmod(F.spark_partition_id(), F.coalesce("partitions", F.lit(1)))
+    return _published(spark, store, failed.select("value", "topic", spread.alias("partition"))).select(
         "topic",
         "value",
         F.col("key").isNull().alias("msg_key_null"),
@@ -104,44 +104,38 @@ def failed_send_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_replay_to_topic(
-    spark: SparkSession, data_dir: str, source_topic: str = "user-profiles", target_topic: str = "user-profiles-replay"
+    spark: SparkSession,
+    data_dir: str,
+    source_topic: str = "user-profiles",
+    target_topic: str = "user-profiles-replay",
+    store: Topics | None = None,
 ) -> DataFrame:
-    """Replay one topic's archive into a new topic, keeping keys, bytes, partitions and order."""
+    """Replay one topic's archive into a new topic, keeping keys, bytes, partitions and order.
+
+    Every message carries its old offset as a header.
+    """
     ws = Workspace.fresh(spark, "replay")
-    store = DirectoryTopics(ws.path("topics"))
-    src = distinct_messages(read_table(spark, data_dir, "topic_messages").where(F.col("topic") == source_topic))
-    msgs = src.select(
-        "key", "value", F.lit(target_topic).alias("topic"), "partition", F.col("offset").alias("source_offset")
-    )
-    n = _partitions(spark, data_dir, source_topic, 1)
-    result = store.publish(msgs, {target_topic: n}, order=["source_offset"], order_bucket=offset_bucket("source_offset"))
-    return result.landed().select(
+    store = store or ParquetTopics(ws.path("topics"))
+    source = one_row_per_id(read_table(spark, data_dir, "topic_messages").where(F.col("topic") == source_topic))
+    msgs = source.select("key", "value", F.lit(target_topic).alias("topic"), "partition", "offset", F.col("offset").alias("source_offset"))
+    return _published(spark, store, msgs, headers="source_offset bigint").select(
         F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"), "key", "value", "source_offset"
     )
 
 
 def paced_feed(
-    spark: SparkSession, data_dir: str, topic: str = "profile-imports", instalment: int = 100
+    spark: SparkSession, data_dir: str, topic: str = "profile-imports", instalment: int = 100, store: Topics | None = None
 ) -> DataFrame:
     """Backfill profile records as JSON messages, ``instalment`` records per trigger."""
     ws = Workspace.fresh(spark, "feed")
-    store = DirectoryTopics(ws.path("topics"))
+    store = store or ParquetTopics(ws.path("topics"))
     records = read_table(spark, data_dir, "profile_records").select(*PROFILE_FIELDS)
-    q = jobs.paced_feed(
-        spark,
-        records,
-        list(PROFILE_FIELDS),
-        ws.path("staged"),
-        jobs.TopicTarget(store, topic, _partitions(spark, data_dir, topic, 4)),
-        ws.path("checkpoint"),
-        instalment,
-        available_now=True,
+    target = jobs.TopicTarget(store, topic, _partitions(spark, data_dir, topic, 4))
+    feed = jobs.paced_feed(
+        spark, records, list(PROFILE_FIELDS), ws.path("staged"), target, ws.path("checkpoint"), instalment, available_now=True
     )
-    q.awaitTermination(1200)
-    run_until_idle(q)
-    receipts = spark.read.parquet(f"{ws.path('topics')}/_publish/*/receipt")
-    out = _parsed_profiles(store.read(spark).join(receipts.select(*MESSAGE_ID, "batch_id"), MESSAGE_ID))
-    return out.select(
+    await_finish(feed)
+    return _parsed_profiles(store.read(spark, topic, headers="batch_id bigint")).select(
         "batch_id",
         *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
         "topic",
@@ -150,15 +144,17 @@ def paced_feed(
     )
 
 
-def pre_publish_validation(spark: SparkSession, data_dir: str, subject: str = "user-profiles-value", topic: str = "user-profiles") -> DataFrame:
+def pre_publish_validation(
+    spark: SparkSession, data_dir: str, subject: str = "user-profiles-value", topic: str = "user-profiles", store: Topics | None = None
+) -> DataFrame:
     """Quarantine records missing a required property; publish only the passing ones."""
     ws = Workspace.fresh(spark, "validate")
-    store = DirectoryTopics(ws.path("topics"))
+    store = store or ParquetTopics(ws.path("topics"))
     records = read_table(spark, data_dir, "profile_records")
     passing, failing = registry.pre_publish_split(records, read_table(spark, data_dir, "payload_schemas"), subject)
     failing.write.parquet(ws.path("quarantine"))
     msgs = passing.select(json_message(list(PROFILE_FIELDS)).alias("value"), F.lit(topic).alias("topic"))
-    store.publish(msgs, {topic: _partitions(spark, data_dir, topic, 12)})
+    store.publish(msgs, _partitions(spark, data_dir, topic, 12))
     return spark.read.parquet(ws.path("quarantine"))
 
 
@@ -191,8 +187,8 @@ def _events_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.fresh(spark, "events")
-    store = DirectoryTopics(ws.path("topics"))
-    store.append_envelopes(_events_envelopes(spark, data_dir))
+    store = ParquetTopics(ws.path("topics"))
+    store.publish(_events_envelopes(spark, data_dir))
     q = start_archive(store.read_stream(spark, "events"), ws.path("archive"), ws.path("checkpoint"), available_now=True)
     q.awaitTermination(1200)
     run_until_idle(q)

@@ -40,13 +40,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a directory this library created earlier in the same call."""
-    p, fs = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     p, fs = _path(spark, path)
     fs.create(p, True).close()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.encode import decode_rows, json_message, json_text
 from quayside.functions.envelope import ENVELOPE
 from quayside.operators.delivery import delivery_report
-from quayside.sources.topics import DirectoryTopics
+from quayside.sources.topics import ParquetTopics
 
 # A made-up profile record, sent ten times like a smoke test.
 PROFILE = ("Alex Example", "Unspecified", "alex@example.com", "Analyst")
@@ -19,15 +19,16 @@ PROFILE_SCHEMA = "name string, gender string, email string, job_title string"
 
 
 def test_ten_sends_make_ten_keyless_messages_and_rerun_appends(spark, work_dir):
-    store = DirectoryTopics(f"{work_dir}/topics")
+    store = ParquetTopics(f"{work_dir}/topics")
     records = spark.createDataFrame([PROFILE] * 10, PROFILE_SCHEMA)
     msgs = records.select(json_message(["name", "gender", "email", "job_title"]).alias("value"), F.lit("p").alias("topic"))
-    first = store.publish(msgs, {"p": 1}).messages.collect()
+    store.publish(msgs)
+    first = store.read(spark, "p").collect()
     assert len(first) == 10 and all(r.key is None for r in first)
     assert len({r.value for r in first}) == 1
-    assert sorted(r.offset for r in first) == list(range(10))
-    store.publish(msgs, {"p": 1})
-    assert store.read(spark).count() == 20
+    assert len({r.offset for r in first}) == 10
+    store.publish(msgs)
+    assert store.read(spark).count() == store.read(spark).select("partition", "offset").distinct().count() == 20
 
 
 def test_nulls_nesting_and_microseconds_round_trip(spark):

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.functions.envelope import ENVELOPE_COLUMNS
+from quayside.operators.delivery import landing_report
 from quayside.plans import streams
-from quayside.sources.topics import DirectoryTopics, PublishResult
+from quayside.sources.topics import ParquetTopics
 from quayside.streaming import jobs
 from quayside.streaming.archiver import UnsafeRestart, await_finish, check_restart, start_archive
 
 
-def test_replay_completes_a_half_finished_append(spark, tmp_path):
+def test_a_repeated_batch_is_published_once(spark, tmp_path):
     rows = spark.range(20).select(F.col("id").cast("string").cast("binary").alias("value"), F.lit("t").alias("topic"))
-    DirectoryTopics(f"{tmp_path}/whole").publish(rows, {"t": 3}, run_id="r")
-    # The same run as it looks when it stops after eight messages.
-    for step in ("receipt", "ends"):
-        shutil.copytree(f"{tmp_path}/whole/_publish/r/{step}", f"{tmp_path}/half/_publish/r/{step}")
-    receipt = spark.read.parquet(f"{tmp_path}/half/_publish/r/receipt").select(*ENVELOPE_COLUMNS)
-    receipt.where(F.col("value").cast("string").cast("int") < 8).write.partitionBy("topic").mode("append").parquet(f"{tmp_path}/half")
-
-    store = DirectoryTopics(f"{tmp_path}/half")
-    store.publish(rows, {"t": 3}, run_id="r")
-    store.publish(rows, {"t": 3}, run_id="r")
-    assert sorted(int(r.value) for r in store.read_topic(spark, "t").collect()) == list(range(20))
+    store = ParquetTopics(f"{tmp_path}/topics")
+    store.publish(rows, 3, batch=0)
+    # The next batch as it looks when its write stopped halfway: some files, no mark of success.
+    rows.limit(8).withColumn("partition", F.lit(0)).write.partitionBy("topic").parquet(f"{tmp_path}/topics/batch=1")
+    Path(f"{tmp_path}/topics/batch=1/_SUCCESS").unlink()
+    for batch in (0, 1, 1):
+        store.publish(rows, 3, batch=batch)
+    found = store.read(spark, "t").collect()
+    assert sorted(int(r.value) for r in found) == sorted([*range(20)] * 2)
+    assert len({(r.partition, r.offset) for r in found}) == 40
 
 
 def test_restart_guard(spark, tmp_path):
@@ -48,9 +46,9 @@ def test_missing_source_raises(spark, tmp_path):
 
 
 def test_checkpoint_of_another_archive_is_refused(spark, tmp_path):
-    store = DirectoryTopics(f"{tmp_path}/topics")
+    store = ParquetTopics(f"{tmp_path}/topics")
     rows = spark.range(5).select(F.col("id").cast("string").cast("binary").alias("value"), F.lit("t").alias("topic"))
-    store.publish(rows, {"t": 1})
+    store.publish(rows)
     for name in ("a", "b"):
         await_finish(start_archive(store.read_stream(spark, "t"), f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint", available_now=True))
     check_restart(spark, f"{tmp_path}/a", f"{tmp_path}/a-checkpoint")
@@ -58,19 +56,15 @@ def test_checkpoint_of_another_archive_is_refused(spark, tmp_path):
         check_restart(spark, f"{tmp_path}/a", f"{tmp_path}/b-checkpoint")
 
 
-def test_report_names_messages_that_the_topic_lacks(spark, tmp_path):
-    rows = spark.range(6).select(F.col("id").cast("string").cast("binary").alias("value"), F.lit("t").alias("topic"))
-    sent = DirectoryTopics(f"{tmp_path}/whole").publish(rows, {"t": 1})
-    # The same topic with one message lost.
-    sent.messages.where("offset <> 3").select(*ENVELOPE_COLUMNS).write.partitionBy("topic").parquet(f"{tmp_path}/part")
-    result = PublishResult(sent.run_id, sent.messages, DirectoryTopics(f"{tmp_path}/part"))
-    assert [tuple(r) for r in result.report().collect()] == [("t", 0, 6, 5, 1)]
-    assert result.landed().count() == 5
+def test_report_counts_messages_that_the_topic_lacks(spark):
+    sent = spark.range(6).select(F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("partition"), "id")
+    report = landing_report(sent, sent.where("id <> 3"))
+    assert sorted(map(tuple, report.collect()), key=str) == [("t", 0, 3, 0), ("t", 1, 2, 0), ("t", None, 0, 1)]
 
 
 def test_instalments_start_at_zero_whatever_the_input_layout(spark, tmp_path):
     records = spark.range(0, 6, 1, 3).where("id >= 4").select(F.col("id").cast("string").alias("name"))
-    target = jobs.TopicTarget(DirectoryTopics(f"{tmp_path}/topics"), "t", 1)
+    target = jobs.TopicTarget(ParquetTopics(f"{tmp_path}/topics"), "t", 1)
     await_finish(jobs.paced_feed(spark, records, ["name"], f"{tmp_path}/staged", target, f"{tmp_path}/checkpoint", 1, available_now=True))
-    receipts = spark.read.parquet(f"{tmp_path}/topics/_publish/*/receipt")
-    assert sorted(r.batch_id for r in receipts.collect()) == [0, 1]
+    sent = ParquetTopics(f"{tmp_path}/topics").read(spark, "t", headers="batch_id bigint")
+    assert sorted(r.batch_id for r in sent.collect()) == [0, 1]

@@ -13,7 +13,7 @@ from quayside.functions.decode import OK, classify, enable_duplicate_keys
 from quayside.functions.envelope import ENVELOPE
 from quayside.operators.profiles import latest_profiles
 from quayside.sources.archive import read_archive
-from quayside.sources.topics import DirectoryTopics, TopicNotFound
+from quayside.sources.topics import ParquetTopics, TopicNotFound, kafka_messages, with_headers
 from quayside.streaming import jobs, sinks
 from quayside.streaming.archiver import UnsafeRestart, run_until_idle, start_archive
 
@@ -98,50 +98,50 @@ def test_snapshot_does_not_depend_on_batch_split(spark, work_dir):
     assert len(got) == 9
 
 
-def test_publish_assigns_dense_ordered_offsets(spark, work_dir):
-    store = DirectoryTopics(f"{work_dir}/topics")
+def test_publish_keeps_keys_together_and_order(spark, work_dir):
+    store = ParquetTopics(f"{work_dir}/topics")
     df = spark.range(0, 500, numPartitions=7).select(
         F.col("id").alias("seq"),
         F.encode(F.concat(F.lit("k"), (F.col("id") % 13).cast("string")), "UTF-8").alias("key"),
         F.encode(F.col("id").cast("string"), "UTF-8").alias("value"),
         F.lit("keyed").alias("topic"),
     )
-    res = store.publish(df, {"keyed": 5}, order=["seq"], order_bucket=F.floor(F.col("seq") / 64))
-    got = res.messages.collect()
-    per_part = defaultdict(list)
+    store.publish(df, 5)
+    first = store.read(spark, "keyed", headers="seq bigint").collect()
     key_parts = defaultdict(set)
-    for r in got:
-        per_part[r.partition].append((r.offset, r.seq))
+    for r in first:
         key_parts[r.key].add(r.partition)
-    assert len(got) == 500
-    assert all(len(v) == 1 for v in key_parts.values())
-    for p, pairs in per_part.items():
-        pairs.sort()
-        assert [o for o, _ in pairs] == list(range(len(pairs)))
-        assert [s for _, s in pairs] == sorted(s for _, s in pairs)
-    # A second publish appends after the end offsets.
-    again = store.publish(df.limit(10), {"keyed": 5}, order=["seq"])
-    ends = {p: len(v) for p, v in per_part.items()}
-    for r in again.messages.collect():
-        assert r.offset >= ends.get(r.partition, 0)
-    assert store.read(spark).count() == 510
-
-
-def test_publish_run_id_is_idempotent_and_keyless_spreads(spark, work_dir):
-    store = DirectoryTopics(f"{work_dir}/topics")
-    df = spark.createDataFrame([(b"same",)] * 12 + [(b"",)], "value binary").withColumn("topic", F.lit("t"))
-    first = store.publish(df, {"t": 3}, run_id="r1")
-    second = store.publish(df, {"t": 3}, run_id="r1")
-    assert first.messages.count() == second.messages.count() == 13
-    assert store.read(spark).count() == 13
-    parts = Counter(r.partition for r in store.read(spark).collect())
-    assert set(parts) == {0, 1, 2}
-    assert store.read(spark).select("partition", "offset").distinct().count() == 13
+    assert len(first) == 500
+    assert all(len(p) == 1 for p in key_parts.values()) and {p for ps in key_parts.values() for p in ps} <= set(range(5))
+    ordered = sorted(first, key=lambda r: r.offset)
+    assert [r.seq for r in ordered] == list(range(500))
+    # A second publish appends above the offsets of the first.
+    store.publish(df.limit(10), 5)
+    both = store.read(spark).collect()
+    assert len(both) == 510 and sum(r.offset > ordered[-1].offset for r in both) == 10
+
+
+def test_keyless_messages_spread_over_partitions(spark, work_dir):
+    store = ParquetTopics(f"{work_dir}/topics")
+    df = spark.createDataFrame([(b"same",)] * 12 + [(b"",)], "value binary").repartition(6).withColumn("topic", F.lit("t"))
+    store.publish(df, 3)
+    found = store.read(spark).collect()
+    assert len({(r.partition, r.offset) for r in found}) == 13
+    assert {r.partition for r in found} == {0, 1, 2}
+
+
+def test_kafka_messages_carry_other_columns_as_headers(spark):
+    df = spark.createDataFrame([(b"k", b"v", "t", 7, None)], "key binary, value binary, topic string, seq int, run string")
+    sent = kafka_messages(df)
+    assert sent.columns == ["key", "value", "topic", "headers"]
+    assert [(h.key, h.value) for h in sent.first().headers] == [("seq", b"7"), ("run", None)]
+    back = with_headers(_envelopes(spark, _rows(1)).crossJoin(sent.select("headers")), "seq int, run string, none double")
+    assert back.select("seq", "run", "none").first() == (7, None, None)
 
 
 def test_missing_topic_raises(spark, work_dir):
-    store = DirectoryTopics(f"{work_dir}/topics")
-    store.append_envelopes(_envelopes(spark, _rows(5, topic="user-profiles")))
+    store = ParquetTopics(f"{work_dir}/topics")
+    store.publish(_envelopes(spark, _rows(5, topic="user-profiles")))
     with pytest.raises(TopicNotFound):
         store.read_stream(spark, "user-profile")
     s = store.read_stream(spark, "user-profiles")
@@ -149,7 +149,7 @@ def test_missing_topic_raises(spark, work_dir):
 
 
 def test_paced_feed_instalments(spark, work_dir):
-    store = DirectoryTopics(f"{work_dir}/topics")
+    store = ParquetTopics(f"{work_dir}/topics")
     records = spark.createDataFrame(
         [(f"n{i % 3}", None, f"e{i % 3}@x.test", "") for i in range(47)], "name string, gender string, email string, job_title string"
     )
@@ -159,8 +159,7 @@ def test_paced_feed_instalments(spark, work_dir):
     )
     q.awaitTermination(300)
     run_until_idle(q)
-    receipts = spark.read.parquet(f"{work_dir}/topics/_publish/*/receipt")
-    per_batch = Counter(r.batch_id for r in receipts.collect())
+    per_batch = Counter(r.batch_id for r in store.read(spark, "feed", headers="batch_id bigint").collect())
     assert sum(per_batch.values()) == 47
     assert sorted(per_batch) == list(range(len(per_batch)))
     assert all(0 < n <= 10 for n in per_batch.values())
@@ -201,16 +200,3 @@ def test_watermark_drops_rows_too_late_and_emits_closed_windows(spark, work_dir)
     t0_us = int(T0.timestamp()) * 1_000_000
     assert sorted(r.start for r in out) == [t0_us + i * 60_000_000 for i in range(30)]
     assert all(r.rows == 1 for r in out)
-
-
-def test_end_offsets_survive_a_run_that_stopped_before_appending(spark, work_dir):
-    store = DirectoryTopics(f"{work_dir}/topics")
-    store.append_envelopes(_envelopes(spark, _rows(10, topic="t", partitions=1)))
-    # A run that recorded its end offsets and stopped before appending any data.
-    stopped = _envelopes(spark, [(None, b"v", "t", 0, 10 + i, T0, 0) for i in range(5)])
-    store._record_ends(stopped, f"{work_dir}/topics/_publish/stopped-run")
-    df = spark.createDataFrame([(b"a",), (b"b",)], "value binary").withColumn("topic", F.lit("t"))
-    out = store.publish(df, {"t": 1}).messages.collect()
-    assert sorted(r.offset for r in out) == [15, 16]
-    ids = store.read(spark).select("partition", "offset")
-    assert ids.count() == ids.distinct().count() == 12
