@@ -28,6 +28,13 @@ def ok_profiles(archive: DataFrame, *extra: str) -> DataFrame:
     return ok.distinct()
 
 
+def profiles_not_carried(records: DataFrame, topic: DataFrame) -> DataFrame:
+    """The distinct profiles of ``records`` that no decodable message of ``topic`` has, null equal to null."""
+    enable_duplicate_keys(topic.sparkSession)
+    carried = classify(topic.select("value")).where(F.col("status") == OK)
+    return records.select(*PROFILE_FIELDS).subtract(carried.select(*PROFILE_FIELDS))
+
+
 def distinct_estimate(df: DataFrame, keys: list[str], item: str, out: str) -> DataFrame:
     """Distinct non-null ``item`` per group, from one bounded theta sketch each.
 

@@ -17,7 +17,7 @@ from quayside.functions.decode import PROFILE_FIELDS
 from quayside.functions.encode import decode_rows, json_message, json_text
 from quayside.functions.envelope import ENVELOPE_COLUMNS, MESSAGE_ID, one_row_per_id
 from quayside.functions.normalize import strip_space
-from quayside.operators import delivery, offsets, payloads, registry
+from quayside.operators import delivery, offsets, payloads, profiles, registry
 from quayside.plans.workspace import Workspace
 from quayside.sources import archive
 from quayside.sources.object_store import apply_s3a_settings
@@ -69,6 +69,38 @@ def profile_publish_run(spark: SparkSession, data_dir: str, topic: str = "user-p
     )
 
 
+def changed_profile_publish(spark: SparkSession, data_dir: str, topic: str = "user-profiles", store: Topics | None = None) -> DataFrame:
+    """Publish only the profiles that the topic doesn't carry yet, and return those messages.
+
+    A profile is a distinct combination of the four fields, compared exactly,
+    nulls included. What the topic carries is looked up anew each time, so a
+    run after an update sends the changes, and one after a crash the rest.
+    Without a ``store`` the topic is the archived one, continued in a folder.
+    With one it is the store's; a folder of topics continues the archive too.
+    """
+    ws = Workspace.fresh(spark, "changes")
+    store = store or ParquetTopics(ws.path("topics"))
+    held = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+    last = held.agg(F.max("offset")).first()[0]
+    if not isinstance(store, ParquetTopics):
+        held = store.read(spark, topic)
+    elif store.exists(spark, topic):
+        held = held.union(store.read(spark, topic))
+        last = max(last or 0, store.read(spark, topic).agg(F.max("offset")).first()[0] or 0)
+    new = profiles.profiles_not_carried(read_table(spark, data_dir, "profile_records"), held)
+    msgs = new.select(json_message(list(PROFILE_FIELDS)).alias("value"), F.lit(topic).alias("topic"))
+    if isinstance(store, ParquetTopics):
+        msgs = msgs.withColumn("offset", F.monotonically_increasing_id() + (0 if last is None else last + 1))
+    landed = _published(spark, store, msgs, _partitions(spark, data_dir, topic, 12))
+    return _parsed_profiles(landed).select(
+        *[F.col(f"row.{f}").alias(f) for f in PROFILE_FIELDS],
+        "topic",
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").isNull().alias("msg_key_null"),
+    )
+
+
 def signup_keyed_publish(spark: SparkSession, data_dir: str, topic: str = "signup-profiles", store: Topics | None = None) -> DataFrame:
     """Publish records with an email, keyed by normalised email, in record_id order per key."""
     ws = Workspace.fresh(spark, "signup")
@@ -310,21 +342,26 @@ def object_store_archive(
     access_key: str | None = None,
     secret_key: str | None = None,
     tls: bool = True,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Run the archiver with data and checkpoint under separate URIs, then read the archive.
 
     With an ``endpoint``, the session gets the settings for S3-compatible
-    storage (static keys, path-style access) and both URIs are ``s3a://``.
-    Without URIs, the job writes below the session's checkpoint folder.
+    storage (static keys, path-style access), and both URIs must be given, as
+    ``s3a://``. Without it and them, the job writes below the session's
+    checkpoint folder. ``source`` is the stream of envelopes to archive, such
+    as ``KafkaTopics.read_stream``. Without one it is the ``topic_messages`` table.
     """
     from quayside.plans.streams import envelope_stream
 
     if endpoint is not None:
+        if data_uri is None or checkpoint_uri is None:
+            raise ValueError("an object store needs data_uri and checkpoint_uri")
         apply_s3a_settings(spark, endpoint=endpoint, access_key=access_key, secret_key=secret_key, tls=tls)
     ws = Workspace.fresh(spark, "object-store")
     data_uri = data_uri or _as_uri(ws.path("bucket/data"))
     checkpoint_uri = checkpoint_uri or _as_uri(ws.path("bucket/spark/checkpoint"))
-    q = start_archive(envelope_stream(spark, data_dir), data_uri, checkpoint_uri)
+    q = start_archive(source if source is not None else envelope_stream(spark, data_dir), data_uri, checkpoint_uri)
     run_until_idle(q)
     return archive.read_archive(spark, data_uri)
 

@@ -18,7 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from quayside.functions.envelope import ENVELOPE_COLUMNS
 from quayside.sources import fs
@@ -100,22 +101,44 @@ class RunReport:
     rows: int = 0
 
 
+class _Progress(StreamingQueryListener):
+    """Rows of each batch of one query. The query itself remembers only its last batches."""
+
+    def __init__(self, query: StreamingQuery) -> None:
+        self.run_id, self.rows = str(query.runId), {}
+
+    def add(self, progress: StreamingQueryProgress) -> None:
+        if str(progress.runId) == self.run_id:
+            self.rows[progress.batchId] = max(progress.numInputRows, self.rows.get(progress.batchId, 0))
+
+    def onQueryProgress(self, event) -> None:
+        self.add(event.progress)
+
+    def onQueryStarted(self, event) -> None: ...
+
+    def onQueryIdle(self, event) -> None: ...
+
+    def onQueryTerminated(self, event) -> None: ...
+
+
 def run_until_idle(query: StreamingQuery) -> RunReport:
     """Process everything available, then stop; report rows per batch.
 
     Raises the query's own error if it failed.
     """
+    spark, progress = SparkSession.active(), _Progress(query)
+    spark.streams.addListener(progress)
     try:
+        for p in query.recentProgress:
+            progress.add(p)
         if query.isActive:
             query.processAllAvailable()
-        report = RunReport()
         for p in query.recentProgress:
-            n = int(p.get("numInputRows", 0))
-            if n:
-                report.batches.append(int(p["batchId"]))
-                report.rows += n
-        return report
+            progress.add(p)
+        batches = sorted(b for b, rows in progress.rows.items() if rows)
+        return RunReport(batches, sum(progress.rows.values()))
     finally:
+        spark.streams.removeListener(progress)
         query.stop()
         err = query.exception()
         if err is not None:

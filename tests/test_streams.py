@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import json
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from quayside.operators.profiles import latest_profiles
 from quayside.sources.archive import read_archive
 from quayside.sources.topics import ParquetTopics, TopicNotFound, kafka_messages, with_headers
 from quayside.streaming import jobs, sinks
-from quayside.streaming.archiver import UnsafeRestart, run_until_idle, start_archive
+from quayside.streaming.archiver import DEFAULT_TRIGGER, UnsafeRestart, run_until_idle, start_archive
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -200,3 +201,19 @@ def test_watermark_drops_rows_too_late_and_emits_closed_windows(spark, work_dir)
     t0_us = int(T0.timestamp()) * 1_000_000
     assert sorted(r.start for r in out) == [t0_us + i * 60_000_000 for i in range(30)]
     assert all(r.rows == 1 for r in out)
+
+
+def test_report_covers_more_batches_than_a_query_remembers(spark, work_dir):
+    for i in range(12):
+        _envelopes(spark, _rows(5, start=5 * i)).coalesce(1).write.mode("append").parquet(f"{work_dir}/src")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        query = start_archive(_stream(spark, f"{work_dir}/src", maxFilesPerTrigger="1"), f"{work_dir}/archive", f"{work_dir}/ckpt", trigger="0 seconds")
+        report = run_until_idle(query)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert report.rows == 60 and report.batches == list(range(12))
+
+
+def test_archiver_triggers_every_ten_seconds_by_default():
+    assert inspect.signature(start_archive).parameters["trigger"].default == DEFAULT_TRIGGER == "10 seconds"
