@@ -74,9 +74,11 @@ class Votes:
         return sorted(found)
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, times: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Each document's probability of being toxic, from how its voters agree.
 
+    Documents with equal votes and labels share a row, which counts ``times``.
+
     The model has a hidden true label. Given that label, every voter speaks up
     at a rate of its own, which tells how accurate it is; a silent voter
     abstains. The human label is one more voter, which always votes and is
@@ -88,7 +90,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
     fired, human = votes.astype(float), labels.astype(float)
     belief = np.where(labels == 1, 0.95, 0.05)
     for _ in range(rounds):
-        weights = np.column_stack([1 - belief, belief])
+        weights = np.column_stack([1 - belief, belief]) * times[:, None]
         sizes = weights.sum(axis=0)
         rates = (weights.T @ fired + 0.5) / (sizes[:, None] + 1)
         says_toxic = np.clip((weights.T @ human + 0.5) / (sizes + 1), [0.001, 0.9], [0.05, 0.999])
@@ -107,7 +109,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
     return belief
 
 
-def fit_linear(votes: np.ndarray, belief: np.ndarray, penalty: float = 0.05, rounds: int = 25) -> np.ndarray:
+def fit_linear(votes: np.ndarray, belief: np.ndarray, times: np.ndarray, penalty: float = 0.05, rounds: int = 25) -> np.ndarray:
     """Weights of a logistic regression on the votes (the last one is the constant), fitted to probabilities by Newton's method."""
     x = np.column_stack([votes, np.ones(len(votes))]).astype(float)
     ridge = np.full(x.shape[1], penalty)
@@ -115,7 +117,7 @@ def fit_linear(votes: np.ndarray, belief: np.ndarray, penalty: float = 0.05, rou
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (belief - p) - ridge * w)
+        step = np.linalg.solve((x * (times * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(ridge), x.T @ (times * (belief - p)) - ridge * w)
         w += step * min(1, 5 / (np.abs(step).max() + 1e-9))
         if np.abs(step).max() < 1e-4:
             break
@@ -146,12 +148,14 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, labelled: int = LABE
         for part in parts:
             yield pd.DataFrame({"votes": [votes(x) for x in part.text], "toxic": part.toxic})
 
-    cast = rows.mapInPandas(vote, "votes array<int>, toxic int").collect()
+    # Most texts set off the same few voters or none.
+    cast = rows.mapInPandas(vote, "votes array<int>, toxic int").groupBy("votes", "toxic").count().orderBy("votes", "toxic").collect()
     table = np.zeros((len(cast), len(voters)), np.float32)
     for i, row in enumerate(cast):
         table[i, row["votes"]] = 1
-    belief = label_model(table, np.array([row["toxic"] for row in cast]))
-    return ToxicityModel(voters, fit_linear(table, belief).tolist())
+    times = np.array([row["count"] for row in cast], float)
+    belief = label_model(table, np.array([row["toxic"] for row in cast]), times)
+    return ToxicityModel(voters, fit_linear(table, belief, times).tolist())
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
