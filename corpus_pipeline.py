@@ -14,8 +14,14 @@ from quayside.llm.tables import keep
 from quayside.sources.tables import read_table
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time. Spark's ten thousand would take a worker hundreds of MB."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that a classifier trained on the labels table doesn't call toxic."""
+    _small_batches(spark)
     model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
@@ -27,17 +33,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    _small_batches(spark)
     stay = near_duplicates.group_near_duplicates(docs).where("kept").select("doc_id").distinct()
     return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take the sources at their target weights; what is taken twice is there twice."""
+    _small_batches(spark)
     return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every document: doc_id, ids and the text they decode to."""
+    _small_batches(spark)
     return bpe.encode_documents(docs, bpe.read_ranks())
 
 
