@@ -177,6 +177,41 @@ def registry_schema_validation(archive: DataFrame, topic_config: DataFrame, payl
     return verdicts.groupBy("topic", "schema_version", "valid").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def schema_in_force_validation(archive: DataFrame, topic_config: DataFrame, payload_schemas: DataFrame) -> DataFrame:
+    """Valid and invalid distinct messages per registered topic, each judged by the schema of its time.
+
+    In force at an instant is the highest version registered by then, that
+    instant included. ``valid`` means the same as in
+    ``registry_schema_validation``. Messages older than every version have
+    null in schema_version and valid.
+
+    Versions are few and are compiled into the expression, so messages find
+    theirs without a join. Versions that share a schema share its check.
+    """
+    spark = archive.sparkSession
+    enable_duplicate_keys(spark)
+    subjects = _topic_subjects(topic_config)
+    versions = payload_schemas.select("subject", "version", "schema_str", F.unix_micros(F.col("registered_at").cast("timestamp")).alias("since"))
+    rows = versions.join(F.broadcast(topic_config.select(F.col("value_subject").alias("subject")).distinct()), "subject").limit(MAX_SUBJECTS + 1).collect()
+    if len(rows) > MAX_SUBJECTS:
+        raise ValueError(f"more than {MAX_SUBJECTS} schema versions; not registry metadata")
+    texts = sorted({r.schema_str for r in rows})
+    in_force = F.lit(None).cast("struct<version: int, text: int>")
+    for topic, subject in subjects.items():
+        # The last condition added comes first, so higher versions go before lower ones.
+        for r in sorted((r for r in rows if r.subject == subject), key=lambda r: r.version):
+            applies = (F.col("topic") == topic) & (F.unix_micros("timestamp") >= r.since)
+            in_force = F.when(applies, F.struct(F.lit(r.version).alias("version"), F.lit(texts.index(r.schema_str)).alias("text"))).otherwise(in_force)
+    registered = archive.where(F.col("topic").isin(list(subjects))).select(*MESSAGE_ID, "value", in_force.alias("_schema"))
+    obj, valid = F.col("_obj"), F.lit(None).cast("boolean")
+    for i, text in enumerate(texts):
+        schema = SchemaVersion("", 0, json.loads(text))
+        check = obj.isNotNull() & _strict_present_types(obj, schema) & property_checks(obj, schema, with_required=True)
+        valid = F.when(F.col("_schema.text") == i, F.coalesce(check, F.lit(False))).otherwise(valid)
+    verdicts = with_payload_object(registered).select(*MESSAGE_ID, F.col("_schema.version").alias("schema_version"), valid.alias("valid"))
+    return distinct_messages(verdicts).groupBy("topic", "schema_version", "valid").agg(F.count("*").alias("messages"))
+
+
 _SPARK_TYPES = {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean"}
 
 

@@ -12,6 +12,32 @@ from pyspark.sql import functions as F
 from quayside.functions.envelope import MESSAGE_ID, distinct_messages, payload_bytes, utc_hour_start
 
 
+def volume_anomalies(appends: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Hours in which a topic took in far more or fewer messages than at other times with the same weekday and hour.
+
+    Each topic has every hour between the first and the last of the whole
+    table; hours without messages count 0. ``expected`` is the median of the
+    alike hours, ``deviation`` the median distance from it, at least 1. Hours
+    further away than ``factor`` deviations are returned.
+
+    Messages are counted per topic and hour first. What follows has one row for
+    each of these, and groups of one row a week.
+    """
+    messages = distinct_messages(appends.select(*MESSAGE_ID, utc_hour_start("appended_at").alias("hour_start")))
+    counts = messages.groupBy("topic", "hour_start").agg(F.count("*").alias("messages"))
+    span = counts.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where("first IS NOT NULL")
+    hours = span.select(F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("hour_start"))
+    # The span is a single row and topics are few; this makes the grid of hours, not pairs of messages.
+    grid = counts.select("topic").distinct().crossJoin(hours)
+    filled = grid.join(counts, ["topic", "hour_start"], "left").fillna(0, ["messages"])
+    hour_of_week = F.pmod(F.floor(F.unix_micros("hour_start") / 3_600_000_000), F.lit(7 * 24))
+    alike = Window.partitionBy("topic", hour_of_week)
+    judged = filled.withColumn("expected", F.median("messages").over(alike))
+    distance = F.abs(F.col("messages") - F.col("expected"))
+    judged = judged.withColumn("deviation", F.greatest(F.median(distance).over(alike), F.lit(1.0)))
+    return judged.where(distance > factor * F.col("deviation")).select("topic", "hour_start", "messages", "expected", "deviation")
+
+
 def hourly_topic_volume(archive: DataFrame) -> DataFrame:
     """Messages, payload bytes and null payloads per topic per UTC hour."""
     msgs = distinct_messages(archive.select(*MESSAGE_ID, utc_hour_start().alias("hour_start"), payload_bytes().alias("_n")))

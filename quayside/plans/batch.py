@@ -218,3 +218,8 @@ def producer_host_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.producer_host_failures(
         read_table(spark, data_dir, "producer_runs"), read_table(spark, data_dir, "send_log")
     )
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
+    """Hours in which a topic took in far more or fewer messages than usual at that time of the week."""
+    return volume.volume_anomalies(read_table(spark, data_dir, "message_appends"), factor)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import registry
 from quayside.plans import batch, publishing
 from tests import brute
 
@@ -122,3 +123,29 @@ def test_pre_publish_validation(spark, data_root):
             want[r["record_id"]] = ",".join(missing)
     got = {r.record_id: r.missing for r in publishing.pre_publish_validation(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_schema_in_force(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    cfg = {r["topic"]: r["value_subject"] for r in pq.read_table(f"{folder}/topic_config.parquet").to_pylist() if r["value_subject"]}
+    # Versions take force nine days apart from the second day on, so the first messages are older than all.
+    since = {v: 1_772_323_200_000_000 + (1 + 9 * (v - 1)) * 86_400_000_000 for v in range(1, 9)}
+    schemas = pq.read_table(f"{folder}/payload_schemas.parquet").to_pylist()
+    want = Counter()
+    for r in brute.distinct_by_id(brute.load_messages(f"{folder}/topic_messages.parquet")):
+        versions = [s for s in schemas if s["subject"] == cfg.get(r["topic"]) and since[s["version"]] <= r["timestamp"]]
+        if r["topic"] not in cfg:
+            continue
+        if not versions:
+            want[r["topic"], None, None] += 1
+            continue
+        latest = max(versions, key=lambda s: s["version"])
+        status, obj = brute.parse_object(r["value"])
+        want[r["topic"], latest["version"], status == "ok" and _type_ok(obj, {**json.loads(latest["schema_str"]), "type": "object"})] += 1
+    times = F.element_at(F.create_map(*[F.lit(x) for pair in since.items() for x in pair]), F.col("version"))
+    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
+    registered = read("payload_schemas").withColumn("registered_at", F.timestamp_micros(times))
+    out = registry.schema_in_force_validation(read("topic_messages"), read("topic_config"), registered)
+    assert Counter({tuple(r)[:3]: r.messages for r in out.collect()}) == want
+    assert len({k[1] for k in want}) > 2
