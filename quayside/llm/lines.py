@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.decode import fence
 from quayside.llm.tables import DOCUMENT_COLUMNS, keep, texts_by_id
+from quayside.llm.words import WORD_PATTERN
 from quayside.sources.tables import read_table
 
 #: Shorter lines are duplicates only if they are equal.
@@ -15,7 +17,7 @@ LEAST_WORDS = 10
 def _lines(documents: DataFrame) -> DataFrame:
     """doc_id, line_no (from 0) and line of every line that isn't blank."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.trim("line") != "")
+    return lines.where(F.col("line").rlike(WORD_PATTERN))
 
 
 def _halves(words: Column) -> list[Column]:
@@ -106,9 +108,10 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     rivals = halves.join(shared, "half").select(_place("number").alias("place"))
     # A document's own lines only, so the arrays are no longer than its text.
     wanted = rivals.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("wanted"))
-    texts = documents.join(wanted, "doc_id").select(
-        "doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("all")
-    ).select(number, F.split(F.element_at("all", F.col("line_no") + 1), " ").alias("words"))
+    # The fence has each text split once, not once for each line.
+    texts = fence(documents.join(wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("all")))
+    picked = F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get("all", i).alias("line")))
+    texts = texts.select("doc_id", F.inline(picked)).where("line IS NOT NULL").select(number, F.split("line", " ").alias("words"))
     texts = keep(texts.dropDuplicates(["number"]), "lines-words")
 
     near = keep(_variants(texts), "lines-variants")

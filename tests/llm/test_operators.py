@@ -327,3 +327,8 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == set(range(30))
+
+
+def test_lines_of_tabs_are_blank(spark):
+    found = lines.repeated_lines(documents(spark, ["\t\nx\n\t\n \x0b\n \x0b\nx"])).collect()
+    assert [(r.line_no, r.first_line_no) for r in found] == [(5, 1)]
