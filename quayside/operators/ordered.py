@@ -1,10 +1,10 @@
-"""Ordered numbering inside groups that may be very large.
+"""Neighbours in the order of groups that may be very large.
 
 A window partitioned by a hot key puts the whole group in one task. When the
 ordering starts with a column that can be bucketed monotonically (a time or an
-offset), the numbering is done in two levels instead: ``row_number`` inside
-(group, bucket), plus the count of rows in earlier buckets of the group. The
-per-bucket counts are small, and each bucket is bounded by its width.
+offset), neighbours are found in two levels instead: inside (group, bucket),
+and between the ends of neighbouring buckets. There are few of these ends, and
+each bucket is bounded by its width.
 """
 
 from __future__ import annotations
@@ -15,49 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def row_number_in_group(
-    df: DataFrame,
-    group: Sequence[str],
-    bucket: Column,
-    order: Sequence[Column | str],
-    into: str,
-) -> DataFrame:
-    """Add ``into`` = 1-based position of each row in its group under ``order``.
-
-    ``bucket`` must not decrease along ``order`` (for example the hour of the
-    first ordering column).
-    """
-    b = df.withColumn("_bucket", bucket)
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
-    before = (
-        b.groupBy(*group, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_before",
-            F.coalesce(
-                F.sum("_n").over(
-                    Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .drop("_n")
-    )
-    return (
-        local.join(before, [*group, "_bucket"])
-        .withColumn(into, F.col("_before") + F.col("_local"))
-        .drop("_bucket", "_local", "_before")
-    )
-
-
-def hour_bucket(ts: str) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000))
-
-
-def offset_bucket(offset: str = "offset", width: int = 1 << 20) -> Column:
-    return F.floor(F.col(offset) / F.lit(width))
-
-
 def next_in_group(
     df: DataFrame,
     group: Sequence[str],

@@ -192,12 +192,6 @@ def approx_distinct_payloads_daily(archive: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-APPROX_DISTINCT_PAYLOADS_DAILY_SQL = """
-SELECT topic, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS msg_date, count(DISTINCT value) AS distinct_payloads
-FROM topic_messages WHERE value IS NOT NULL GROUP BY 1, 2
-"""
-
-
 def partition_throughput(archive: DataFrame) -> DataFrame:
     """Distinct messages and payload bytes per topic partition per UTC hour.
 
