@@ -242,14 +242,79 @@ def test_top_k_matches_brute_force(spark):
         assert own == [(i + 1, j, scores[q, j]) for i, j in enumerate(best)]
 
 
-def test_language_model_adds_up_and_beats_single_words(spark):
-    # Every word that can follow "b", known ones and one unknown, has its own text.
-    texts = ["a b a", "b c b", "a c"] + [f"b {w}" for w in ("a", "b", "c", "zzz", "")] + ["b"]
-    found = {r.doc_id: r for r in language_model.score_documents(documents(spark, texts), F.col("doc_id") < 3).collect()}
-    tokens, words = 11, 4
-    assert found[0].train_tokens == tokens and found[6].n_known == 2 and found[6].held_out
+class PlainAutomaton:
+    """A backoff automaton in dictionaries: a state is a history of up to two words, and is carried from word to word."""
+
+    def __init__(self, texts):
+        runs, self.starts = [WORD.findall(t.lower()) + ["</end>"] for t in texts], ("<start>", "<start>")
+        self.arcs, self.totals = {}, {}
+        for tokens in runs:
+            state = self.starts
+            for token in tokens:
+                for history in (state, state[1:], ()):
+                    self.arcs.setdefault(history, {}).setdefault(token, 0)
+                    self.arcs[history][token] += 1
+                state = (state[1], token)
+        self.totals = {state: sum(arcs.values()) for state, arcs in self.arcs.items()}
+
+    def weight(self, state, token):
+        count, total = self.arcs[state].get(token, 0), self.totals[state]
+        if not state:
+            return (count - 0.5 if count else 0.5 * len(self.arcs[()])) / total
+        backoff = {1: 5.0, 2: 2.0}[len(state)]
+        return (count + backoff * self.weight(state[1:], token)) / (total + backoff)
+
+    def score(self, text):
+        state, out = self.starts, 0.0
+        for token in WORD.findall(text.lower()) + ["</end>"]:
+            history = state
+            while history and token not in self.arcs[history]:
+                out += np.log10({1: 5.0, 2: 2.0}[len(history)] / (self.totals[history] + {1: 5.0, 2: 2.0}[len(history)]))
+                history = history[1:]
+            out += np.log10(self.weight(history, token))
+            state = (*state, token)[-2:]
+            while state not in self.arcs:
+                state = state[1:]
+        return out
+
+
+def test_language_model_follows_a_plain_automaton(spark, monkeypatch):
+    # Small blocks, so that counts come from many of them.
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(VOCABULARY[:12] + VOCABULARY[i % 40 : i % 40 + 2], k=i % 50)) for i in range(300)] + ["w", " ", "Zzz wAK zzz"]
+    found = {r.doc_id: r for r in language_model.score_documents(documents(spark, texts), F.col("doc_id") % 3 > 0).collect()}
+    plain = PlainAutomaton([t for i, t in enumerate(texts) if i % 3])
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        assert found[i].score == pytest.approx(plain.score(text), abs=1e-9)
+        assert found[i].held_out == (i % 3 == 0) and found[i].n_tokens == len(text.split()) + 1
+
+
+def test_language_model_adds_up(spark):
+    # After "a b", and after the unseen "c a", every known word and one unknown word have a text of their own.
+    learned = ["a b a", "b c b", "a c", "a b c"]
+    ends = ["a", "b", "c", "zzz", ""]
+    texts = learned + ["a b", "c a"] + [f"{start} {end}" for start in ("a b", "c a") for end in ends]
+    found = {r.doc_id: r for r in language_model.score_documents(documents(spark, texts), F.col("doc_id") < 4).collect()}
+    plain, tokens, words = PlainAutomaton(learned), 15, 4
+    for group in (0, 1):
+        steps = [found[6 + 5 * group + i].score for i in range(5)]
+        # Without the end that follows each further word, the weights after the same two words add up to theirs.
+        begun = found[4 + group].score - np.log10(plain_step(plain, ("a b", "c a")[group], "</end>"))
+        total = sum(10 ** (s - begun - (np.log10(plain_step(plain, f"{('a b', 'c a')[group]} {e}", "</end>")) if e else 0)) for s, e in zip(steps, ends, strict=True))
+        assert total == pytest.approx(1)
+    assert found[0].train_tokens == tokens and found[9].n_known == 3 and found[9].held_out
     single = lambda c: np.log10((c + 1) / (tokens + words + 1))
-    assert found[6].base_score == pytest.approx(single(3) + single(0) + single(3))
+    assert found[9].base_score == pytest.approx(single(4) + single(4) + single(0) + single(4))
+
+
+def plain_step(plain, text, token):
+    """The probability of ``token`` after ``text``."""
+    state = (*plain.starts, *text.split())[-2:]
+    while state not in plain.arcs:
+        state = state[1:]
+    return plain.weight(state, token)
 
 
 def test_mix_keeps_texts_of_equal_id_and_length_apart(spark):
