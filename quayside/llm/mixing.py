@@ -21,8 +21,8 @@ SHARE = 1.5
 MOST = 2
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
-#: A source's documents are laid out in this many stretches, each numbered by a task of its own.
-_STRETCHES = 1024
+#: A source's documents are laid out in stretches of about this many words, each numbered by a task of its own.
+_STRETCH_WORDS = 1 << 22
 _SLOTS_A_ROW = 1 << 14
 
 
@@ -121,16 +121,19 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
         (F.col("run") * _SLOTS_A_ROW).alias("first"),
         F.least("quota", (F.col("run") + 1) * _SLOTS_A_ROW).alias("last"),
     )
-    return rows.repartition("source_no", "first").mapInPandas(_blocks_of_slots, "source_no long, slot long, shard long, block long")
+    # With a number of tasks of its own, since the few short rows here become many.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "source_no", "first").mapInPandas(_blocks_of_slots, "source_no long, slot long, shard long, block long")
 
 
 def lay_out(sized: DataFrame) -> DataFrame:
     """Add ``start``, the number of words before each document in its source.
 
-    ``sized`` has source_no, doc_id, size and version. Large sources are numbered in
-    many stretches, so no task sees a whole source.
+    ``sized`` has source_no, source_size, doc_id, size and version. Large sources
+    are numbered in many stretches, so no task sees a whole source.
     """
-    spread = sized.withColumn("stretch", F.pmod(F.xxhash64("doc_id"), F.lit(_STRETCHES)))
+    stretches = F.floor(F.col("source_size") / _STRETCH_WORDS) + 1
+    spread = sized.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "version"), stretches))
     before = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("source_no", "stretch").orderBy("doc_id", "size", "version").rowsBetween(Window.unboundedPreceding, -1)
     bases = spread.groupBy("source_no", "stretch").agg(F.sum("size").alias("n")).select("source_no", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
@@ -155,9 +158,10 @@ def mix_sources(
     ``documents`` has doc_id, text and source; other columns are ignored.
     Returns two tables. The first has one row per document: doc_id, size in
     words, source_size, target (of its source), taken (words that the mix takes
-    from it, repeats counted), start (its place in its source) and version (a
-    hash that tells documents of equal doc_id apart). The second
-    has the blocks that the mix takes: source_no, block and times.
+    from it, repeats counted), shards (the number of output shards that hold some of
+    them), start (its place in its source) and version (a hash that tells
+    documents of equal doc_id apart). The second has the blocks that the mix
+    takes: source_no, block, times and shards (the output shard of each time).
 
     A null text has no words and gives none. Documents without a source are one
     source of their own, the last. Rows with equal doc_id are documents of
@@ -167,15 +171,20 @@ def mix_sources(
     targets = keep(source_targets(sized, weights, share, most), "mixing-targets")
     placed = lay_out(sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop("source"))
     placed = keep(placed.withColumn("row", F.monotonically_increasing_id()), "mixing-layout")
-    used = keep(draw_slots(targets, block_words, seed=seed).groupBy("source_no", "block").agg(F.count("*").alias("times")), "mixing-blocks")
+    used = keep(draw_slots(targets, block_words, seed=seed).groupBy("source_no", "block").agg(
+        F.count("*").alias("times"), F.sort_array(F.collect_list("shard")).alias("shards")
+    ), "mixing-blocks")
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = placed.where("size > 0").select(
         "row", "source_no", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)).alias("block")
     )
     inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    taken = pieces.join(used, ["source_no", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"))
+    taken = pieces.join(used, ["source_no", "block"]).groupBy("row").agg(
+        F.sum(inside * F.col("times")).alias("taken"), F.size(F.array_distinct(F.flatten(F.collect_set("shards")))).alias("shards")
+    )
     out = placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source_no", "start", "version"
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.lit(0)).cast("long").alias("shards"), "source_no", "start", "version",
     )
     return out, used
 
@@ -220,7 +229,40 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS, **how:
     return cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*columns)
 
 
+def _pack(parts: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.DataFrame]:
+    import re
+
+    word = re.compile(WORD_PATTERN)
+    for part in parts:
+        for row in part.itertuples():
+            words = word.findall(row.text)
+            first = row.start // block_words
+            ends = [0, *range((first + 1) * block_words - row.start, len(words), block_words), len(words)]
+            pieces = [" ".join(words[a:b]) for a, b in zip(ends, ends[1:])]
+            yield pd.DataFrame({"source_no": row.source_no, "block": range(first, first + len(pieces)), "start": row.start, "piece": pieces})
+
+
+def mixed_blocks(documents: DataFrame, block_words: int = BLOCK_WORDS, **how: object) -> DataFrame:
+    """The mix as training data: its output shards, filled with blocks of ``block_words`` words.
+
+    Returns shard, place (the block's place in its shard, a random number),
+    source_no, block and text. A source's documents follow each other without a
+    gap, so a block may hold the end of one and the start of the next; only a
+    source's last block is shorter. Each shard has the sources in proportions
+    drawn by their targets. Write the result by shard, ordered by place.
+    """
+    chosen, used = mix_sources(documents, block_words=block_words, **how)
+    # The version covers the doc_id, so documents without one find their rows too.
+    texts = documents.select(_version(documents), "text").dropDuplicates(["version"])
+    rows = chosen.where("taken > 0").select("version", "source_no", "start").join(texts, "version").select("source_no", "start", "text")
+    pieces = rows.mapInPandas(lambda parts: _pack(parts, block_words), "source_no long, block long, start long, piece string")
+    parts = F.sort_array(F.collect_list(F.struct("start", "piece")))
+    blocks = pieces.join(used, ["source_no", "block"]).groupBy("source_no", "block", "shards").agg(F.array_join(parts["piece"], " ").alias("text"))
+    turns = blocks.select("source_no", "block", "text", F.posexplode("shards").alias("turn", "shard"))
+    return turns.select("shard", F.xxhash64("source_no", "block", "turn").alias("place"), "source_no", "block", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the production mix takes."""
     mixed, _ = mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "shards")

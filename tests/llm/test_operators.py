@@ -335,6 +335,52 @@ def test_mix_meets_targets(spark):
     assert sum(len(WORD.findall(t)) for t in mixed.text) == found.taken.sum()
 
 
+def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
+    """Share out the words by weight; whoever is above its limit stops there, and the rest is shared anew."""
+    left, shared = share * sum(sizes.values()), {}
+    weight = {source: weights[i % len(weights)] for i, source in enumerate(sorted(sizes))}
+    while len(shared) < len(sizes):
+        free = [s for s in sizes if s not in shared]
+        unit = left / sum(weight[s] for s in free)
+        above = [s for s in free if unit * weight[s] > most * sizes[s]]
+        for s in above or free:
+            shared[s] = most * sizes[s] if above else unit * weight[s]
+            left -= shared[s] if above else 0
+    return shared
+
+
+def test_shards_of_the_mix(spark):
+    rows = [(i, text_of(i, 5 + i % 90), "en", "abcd"[min(i % 7, 3)], 0) for i in range(900)]
+    rows += [(None, text_of(1000, 70), "en", "a", 0), (5, None, "en", "a", 0)]
+    words = {}
+    for _, text, _, source, _ in rows:
+        words[source] = words.get(source, 0) + len(WORD.findall(text or ""))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    chosen = mixing.mix_sources(docs, block_words=8)[0].toPandas()
+    targets = plain_targets(words)
+    for no, source in enumerate("abcd", 1):
+        assert chosen.target[chosen.source_no == no].iloc[0] == pytest.approx(targets[source])
+    blocks = mixing.mixed_blocks(docs, block_words=8).toPandas()
+    length = blocks.text.str.split().str.len()
+    last = blocks.groupby("source_no").block.transform("max")
+    assert (length[blocks.block < last] == 8).all() and length.sum() == chosen.taken.sum()
+    # Every run of words in a block stands in that order in the source's documents.
+    laid = {no: " ".join(docs_of.text) for no, docs_of in chosen.merge(
+        docs.withColumn("version", mixing._version(docs)).select("version", "text").toPandas(), "left", "version"
+    ).query("size > 0").sort_values("start").groupby("source_no")}
+    for row in blocks.itertuples():
+        assert laid[row.source_no].split()[row.block * 8 : row.block * 8 + 8] == row.text.split()
+
+
+def test_shards_have_the_sources_in_proportion(spark):
+    targets = spark.createDataFrame([(1, 640_000, 960_000.0), (2, 640_000, 320_000.0)], "source_no long, source_size long, target double")
+    slots = mixing.draw_slots(targets, shard_slots=2000).groupBy("shard").pivot("source_no", [1, 2]).count().toPandas()
+    assert len(slots) == 10 and slots["1"].sum() == 15_000 and slots["2"].sum() == 5_000
+    share = slots["1"] / (slots["1"] + slots["2"])
+    # Drawn, so no two shards need be alike, but all are near three quarters.
+    assert share.nunique() > 1 and ((share - 0.75).abs() < 0.05).all()
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 7, 1000):
         index = np.arange(size)
