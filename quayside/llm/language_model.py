@@ -117,12 +117,12 @@ class Automaton:
     def __init__(self, places: list[np.ndarray], counts: list[np.ndarray], tokens: int, words: int) -> None:
         self.known = [c > 0 for c in counts]
         #: For each place, the number of its gram among the distinct ones.
-        self.grams = [np.unique(p, return_inverse=True)[1] for p in places]
+        self.grams = [np.unique(p, return_inverse=True)[1].astype(np.int32) for p in places]
         weight = np.where(self.known[0], counts[0] - DISCOUNT, DISCOUNT * words) / tokens if tokens else np.ones(len(counts[0]))
         self.arcs, self.failures = [np.log10(weight)], []
         for shorter, (grams, backoff) in enumerate(zip(self.grams[1:], BACKOFF, strict=True)):
-            place = np.empty(len(counts[shorter + 1]), np.int64)
-            place[grams] = np.arange(len(grams))
+            place = np.empty(len(counts[shorter + 1]), np.int32)
+            place[grams] = np.arange(len(grams), dtype=np.int32)
             seen = counts[shorter] + backoff
             # An arc's weight takes a share of the weight that the word has after the shorter history.
             weight = (counts[shorter + 1] + backoff * weight[self.grams[shorter][place]]) / seen[self.grams[shorter][place - 1]]
