@@ -22,7 +22,7 @@ MOST = 2
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
 #: A source's documents are laid out in stretches of about this many words, each numbered by a task of its own.
-_STRETCH_WORDS = 1 << 22
+_STRETCH_WORDS = 1 << 18
 _SLOTS_A_ROW = 1 << 14
 
 
