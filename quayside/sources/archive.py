@@ -137,7 +137,7 @@ def compact(
     versions_root: str,
     target_file_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
-    """Merge the archive's many small files into about ``size / target`` large ones.
+    """Merge the archive's many small files into about ``size / target`` large ones, never into more than it has.
 
     Rows pass through unchanged (repeated rows kept); a round-robin
     repartition gives files of even size without any key skew. The running
@@ -145,8 +145,8 @@ def compact(
     to the live archive exactly once.
     """
     total = directory_bytes(spark, archive_path)
-    files = max(1, math.ceil(total / target_file_bytes))
     rows = read_archive(spark, archive_path)
+    files = max(1, min(math.ceil(total / target_file_bytes), len(rows.inputFiles())))
     return publish_version(spark, rows.repartition(files), name, versions_root)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.decode import OK, classify, enable_duplicate_keys
 from quayside.functions.envelope import ENVELOPE
 from quayside.operators.profiles import latest_profiles
-from quayside.sources.archive import read_archive
+from quayside.sources.archive import compact, data_file_count, read_archive
 from quayside.sources.topics import ParquetTopics, TopicNotFound, kafka_messages, with_headers
 from quayside.streaming import jobs, sinks
 from quayside.streaming.archiver import DEFAULT_TRIGGER, UnsafeRestart, run_until_idle, start_archive
@@ -217,3 +217,12 @@ def test_report_covers_more_batches_than_a_query_remembers(spark, work_dir):
 
 def test_archiver_triggers_every_ten_seconds_by_default():
     assert inspect.signature(start_archive).parameters["trigger"].default == DEFAULT_TRIGGER == "10 seconds"
+
+
+def test_compaction_never_adds_files(spark, work_dir):
+    rows = _rows(40)
+    _envelopes(spark, rows).repartition(3).write.parquet(f"{work_dir}/archive")
+    compacted = compact(spark, f"{work_dir}/archive", "compacted_large_files", f"{work_dir}/versions", target_file_bytes=100)
+    assert compacted.count() == 40
+    assert data_file_count(spark, f"{work_dir}/versions") <= 3
+    spark.sql("DROP TABLE compacted_large_files")
