@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quayside.functions.decode import OK, classify, enable_duplicate_keys
 from quayside.functions.envelope import ENVELOPE
 from quayside.operators.profiles import latest_profiles
+from quayside.plans import streams
+from quayside.sources import fs
 from quayside.sources.archive import compact, data_file_count, read_archive
 from quayside.sources.topics import ParquetTopics, TopicNotFound, kafka_messages, with_headers
 from quayside.streaming import jobs, sinks
@@ -226,3 +228,12 @@ def test_compaction_never_adds_files(spark, work_dir):
     assert compacted.count() == 40
     assert data_file_count(spark, f"{work_dir}/versions") <= 3
     spark.sql("DROP TABLE compacted_large_files")
+
+
+def test_small_files_share_a_trigger(spark, work_dir):
+    rows = _rows(60)
+    _envelopes(spark, rows + rows[:9]).repartition(6).write.parquet(f"{work_dir}/topic_messages.parquet")
+    found = streams.stream_dedup_by_message_id(spark, work_dir)
+    assert found.count() == 60
+    archive = found.inputFiles()[0].rsplit("/", 1)[0]
+    assert [n for n in fs.list_names(spark, f"{archive}/_spark_metadata") if not n.startswith(".")] == ["0"]
