@@ -237,3 +237,17 @@ def test_small_files_share_a_trigger(spark, work_dir):
     assert found.count() == 60
     archive = found.inputFiles()[0].rsplit("/", 1)[0]
     assert [n for n in fs.list_names(spark, f"{archive}/_spark_metadata") if not n.startswith(".")] == ["0"]
+
+
+def test_a_stream_does_not_search_earlier_batches_for_offsets(spark, work_dir, monkeypatch):
+    store = ParquetTopics(f"{work_dir}/topics")
+    messages = spark.range(20).selectExpr("CAST(id AS STRING) AS value", "'t' AS topic")
+    store.publish(messages, 2, batch=0)
+    with monkeypatch.context() as patched:
+        patched.setattr(ParquetTopics, "_batches", lambda *_: pytest.fail("listed all batches"))
+        store.publish(messages.where("value < 0"), 2, batch=1)
+        store.publish(messages, 2, batch=2)
+    # After a restart, the offsets go on from what was written.
+    ParquetTopics(store.root).publish(messages, 2, batch=3)
+    found = store.read(spark).collect()
+    assert len({r.offset for r in found}) == len(found) == 60
