@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.sources.tables import read_table
 
-#: Queries and vectors meet in blocks of about these sizes.
+#: Tasks get blocks of at most about so many queries and vectors, and of so many components.
+QUERY_BLOCK, VECTOR_BLOCK, BLOCK_VALUES = 1 << 16, 1 << 17, 1 << 23
+#: Within a task, they meet in strips of these sizes.
 QUERY_ROWS, VECTOR_ROWS = 1024, 8192
 #: Shares of every list that are read before the bounds are looked at again.
 DEPTHS = (0.8, 0.95, 1.0)
@@ -53,8 +55,41 @@ def read_lists(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int
 
 
 def _pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("vec_id", kind="stable")
     values = np.stack(list(rows.vector)).astype(np.int64)
-    return pd.DataFrame({"length": [key[0]], "block": [key[1]], "ids": [rows.vec_id.to_numpy(np.int64).tobytes()], "vectors": [values.tobytes()]})
+    # The narrowest integers that hold them all.
+    kind = next(t for t in (np.int16, np.int32, np.int64) if np.iinfo(t).min <= values.min() and values.max() <= np.iinfo(t).max)
+    ids = rows.vec_id.to_numpy(np.int64).tobytes()
+    return pd.DataFrame({"length": [key[0]], "block": [key[1]], "ids": [ids], "vectors": [values.astype(kind).tobytes()]})
+
+
+def _unpack(length: int, ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block in rising order, and their vectors."""
+    found = np.frombuffer(ids, np.int64)
+    return found, np.frombuffer(vectors, f"i{len(vectors) // (len(found) * length)}").reshape(-1, length).astype(np.int64)
+
+
+def _best(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, asked: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """The k best of a block for each query of another, strip by strip."""
+    for a in range(0, len(asked), QUERY_ROWS):
+        own_ids, strip = query_ids[a : a + QUERY_ROWS], asked[a : a + QUERY_ROWS]
+        met = []
+        for b in range(0, len(values), VECTOR_ROWS):
+            near_ids, near = ids[b : b + VECTOR_ROWS], values[b : b + VECTOR_ROWS]
+            for i, rows in read_lists(near.astype(float), strip.astype(float), own_ids[:, None] == near_ids, k):
+                score = near[rows] @ strip[i]
+                best = np.argsort(-score, kind="stable")[:k]
+                met.append((np.full(len(best), i), near_ids[rows[best]], score[best]))
+        query, vec_id, score = (np.concatenate(x) for x in zip(*met, strict=True))
+        found = pd.DataFrame({"query": query, "query_id": own_ids[query], "vec_id": vec_id, "score": score})
+        found = found.sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+        yield found[found.groupby("query").cumcount() < k].drop(columns="query")
+
+
+def block_numbers(queries: int, vectors: int, longest: int, cores: int) -> tuple[int, int]:
+    """How many blocks of queries and of vectors to make: as few as tasks can hold, but one of vectors for each core if there is enough for them."""
+    fit = BLOCK_VALUES // max(1, longest) + 1
+    return queries // min(QUERY_BLOCK, fit) + 1, max(vectors // min(VECTOR_BLOCK, fit) + 1, min(vectors // VECTOR_ROWS, cores))
 
 
 def _blocks(vectors: DataFrame, number: int) -> DataFrame:
@@ -74,11 +109,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     those without a vec_id take no part. An empty table gives an empty result.
 
     Every block of queries meets every block of vectors in a task of its own,
-    which passes on k rows for each query.
+    which passes on k rows for each query. Small tables are cut into a block
+    for each core; large ones into blocks as large as a task can hold, so that
+    there are few tasks and vectors are copied to few of them.
     """
     vectors = vectors.where("size(vector) > 0 AND vec_id IS NOT NULL")
     queries = vectors.where(is_query)
-    n_queries, n_vectors = max(1, queries.count() // QUERY_ROWS), max(1, vectors.count() // VECTOR_ROWS)
+    rows, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_queries, n_vectors = block_numbers(queries.count(), rows, longest or 0, vectors.sparkSession.sparkContext.defaultParallelism)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = _blocks(queries, n_queries).withColumnsRenamed({"block": "q", "ids": "query_ids", "vectors": "queries"}).withColumn("v", every(n_vectors))
     right = _blocks(vectors, n_vectors).withColumnRenamed("block", "v").withColumn("q", every(n_queries))
@@ -86,18 +124,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for row in part.itertuples():
-                ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
-                order = np.argsort(ids, kind="stable")
-                ids = ids[order]
-                values = np.frombuffer(row.vectors, np.int64).reshape(-1, row.length)[order]
-                asked = np.frombuffer(row.queries, np.int64).reshape(-1, row.length)
-                found = []
-                for i, rows in read_lists(values.astype(float), asked.astype(float), query_ids[:, None] == ids, k):
-                    score = values[rows] @ asked[i]
-                    best = np.argsort(-score, kind="stable")[:k]
-                    found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[rows[best]], "score": score[best]}))
-                if found:
-                    yield pd.concat(found)
+                yield from _best(*_unpack(row.length, row.ids, row.vectors), *_unpack(row.length, row.query_ids, row.queries), k)
 
     pairs = left.join(right, ["length", "q", "v"]).repartition(n_queries * n_vectors, "q", "v")
     found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")

@@ -443,3 +443,24 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
 def test_lines_of_tabs_are_blank(spark):
     found = lines.repeated_lines(documents(spark, ["\t\nx\n\t\n \x0b\n \x0b\nx"])).collect()
     assert [(r.line_no, r.first_line_no) for r in found] == [(5, 1)]
+
+
+def test_top_k_needs_few_tasks_for_large_tables():
+    queries, vectors = topk.block_numbers(300_000, 15_000_000, 64, 12)
+    assert queries * vectors < 1000
+    assert topk.block_numbers(1000, 50_000, 64, 6) == (1, 6)
+
+
+def test_best_of_a_block_spans_its_strips():
+    random_numbers = np.random.default_rng(5)
+    values = random_numbers.integers(-9, 9, (topk.VECTOR_ROWS + 50, 3))
+    ids = np.arange(len(values)) * 2
+    asked, query_ids = values[-topk.QUERY_ROWS - 5 :], ids[-topk.QUERY_ROWS - 5 :]
+    found = {}
+    for part in topk._best(ids, values, query_ids, asked, 4):
+        for row in part.itertuples():
+            found.setdefault(row.query_id, []).append((-row.score, row.vec_id))
+    assert len(found) == len(asked)
+    for i in range(0, len(asked), 97):
+        scores = [(-int(s), int(x)) for s, x in zip(values @ asked[i], ids, strict=True) if x != query_ids[i]]
+        assert found[query_ids[i]] == sorted(scores)[:4]
