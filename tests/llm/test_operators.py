@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import bpe, components, fingerprints, language_model, lines, mixing, near_duplicates, passages, topk, toxicity, url_filter
+from quayside.llm.tables import keep
 from quayside.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -464,3 +467,19 @@ def test_best_of_a_block_spans_its_strips():
     for i in range(0, len(asked), 97):
         scores = [(-int(s), int(x)) for s, x in zip(values @ asked[i], ids, strict=True) if x != query_ids[i]]
         assert found[query_ids[i]] == sorted(scores)[:4]
+
+
+def test_kept_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffles() -> set[str]:
+        return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*")}
+
+    before = shuffles()
+    kept = keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "shuffled")
+    # Spark removes them in the background.
+    end = time.time() + 10
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert len(kept.collect()) == 7
