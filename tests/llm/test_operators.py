@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import bpe, components, fingerprints, language_model, lines, mixing, near_duplicates, passages, topk, toxicity, url_filter
-from quayside.llm.tables import keep
+from quayside.llm.tables import keep, keep_all
 from quayside.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -192,6 +192,16 @@ def test_edited_paragraphs_are_found_whole(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.first_doc_id, r.removed) for r in found} == expected
 
 
+def test_texts_with_similar_passages_are_read_in_parts(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(near_duplicates, "keep_all", lambda tables, job: parts.extend(tables) or keep_all(parts, job))
+    texts = [f"{text_of(i, 40)} {end}" for i in range(20) for end in ("one", "two")]
+    found = passages.repeated_passages(documents(spark, texts)).where("paragraph").collect()
+    assert len(found) == 40 and sum(r.removed for r in found) == 20
+    sizes = [part.count() for part in parts]
+    assert sum(sizes) >= 40 and max(sizes) < sum(sizes)
+
+
 def test_phrases_said_over_and_over_are_passages(spark):
     # For each period, two documents repeat a phrase for 60 and 70 words inside lines that differ.
     texts = []
