@@ -5,8 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -72,14 +73,19 @@ def cut(data: bytes) -> list[tuple[bytes, bool]]:
 
 
 class Codec:
-    """Encodes texts, taking the encodings of shared chunks as they are."""
+    """Encodes texts, taking the encodings of shared chunks, given as ``shared_chunks`` returns them, as they are."""
 
-    def __init__(self, ranks: bytes, shared: dict[bytes, tuple[bytes, bytes]] | None = None) -> None:
+    def __init__(self, ranks: bytes, shared: Iterable[bytes] = ()) -> None:
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
-        self.shared = shared or {}
+        # By a chunk's text, which is what its ids decode to.
+        self.shared: dict[bytes, tuple[bytes, bytes]] = {}
+        for packed in shared:
+            ids = zlib.decompress(packed)
+            decoded = self.encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+            self.shared[decoded] = ids, decoded
 
     def piece(self, text: bytes) -> tuple[bytes, bytes]:
         """The ids as little-endian 32-bit integers, and the text that they decode to."""
@@ -121,9 +127,10 @@ def _count_chunks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"chunk": list(times), "documents": list(times.values()), "text": None})
 
 
-def shared_chunks(documents: DataFrame, ranks: bytes, number: int = SHARED) -> dict[bytes, tuple[bytes, bytes]]:
-    """Encodings of the chunks whose repetition over all documents is longest, each made once.
+def shared_chunks(documents: DataFrame, ranks: bytes, number: int = SHARED) -> list[bytes]:
+    """Compressed ids of the chunks whose repetition over all documents is longest, each encoded once.
 
+    They pass through Spark's driver, so the texts stay behind: tasks get them back by decoding.
     A chunk that is in more documents than there are tasks comes twice to one
     of them, which then sends its text along.
     """
@@ -131,14 +138,12 @@ def shared_chunks(documents: DataFrame, ranks: bytes, number: int = SHARED) -> d
     def encoded(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(ranks)
         for part in parts:
-            made = [codec.piece(bytes(x)) for x in part.text]
-            yield pd.DataFrame({"text": part.text, "ids": [m[0] for m in made], "decoded": [m[1] for m in made]})
+            yield pd.DataFrame({"ids": [zlib.compress(codec.piece(bytes(x))[0]) for x in part.text]})
 
     counts = documents.select("text").mapInPandas(_count_chunks, "chunk long, documents long, text binary").groupBy("chunk")
     repeated = counts.agg(F.sum("documents").alias("n"), F.max("text").alias("text")).where("text IS NOT NULL")
     best = repeated.orderBy(((F.col("n") - 1) * F.length("text")).desc(), "chunk").limit(number).select("text")
-    rows = best.mapInPandas(encoded, "text binary, ids binary, decoded binary").collect()
-    return {bytes(r["text"]): (bytes(r["ids"]), bytes(r["decoded"])) for r in rows}
+    return [bytes(r["ids"]) for r in best.mapInPandas(encoded, "ids binary").collect()]
 
 
 def read_ranks(folder: str | None = None) -> bytes:

@@ -450,6 +450,17 @@ def test_encoding_is_that_of_whole_texts():
         assert decoded.decode() == plain.decode(expected, skip_special_tokens=False)
 
 
+def test_shared_passages_travel_as_ids_only(spark):
+    passage = text_of(42, 3000)
+    docs = documents(spark, [f"{text_of(i, 50)} {passage}" for i in range(20)])
+    shared = bpe.shared_chunks(docs, bpe.read_ranks())
+    known = bpe.Codec(bpe.read_ranks(), shared).shared
+    repeated = {p for p, is_chunk in bpe.cut(passage.encode()) if is_chunk and len(p) <= bpe.SHARED_BYTES}
+    assert len(known) == len(shared) and len(repeated & set(known)) >= len(repeated) - 2 > 0
+    assert all(found == bpe.Codec(bpe.read_ranks()).piece(text) for text, found in list(known.items())[:3])
+    assert sum(map(len, shared)) < sum(map(len, known))
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     texts = [text_of(i, 60) for i in range(30)] + [text_of(0, 60)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
