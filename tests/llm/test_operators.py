@@ -203,20 +203,15 @@ def test_texts_with_similar_passages_are_read_in_parts(spark, monkeypatch):
 
 
 def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
-    parts = {}
-
-    def kept(tables, job):
-        parts[job] = list(tables)
-        return keep_all(parts[job], job)
-
-    monkeypatch.setattr(near_duplicates, "keep_all", kept)
+    written = []
+    monkeypatch.setattr(near_duplicates, "keep", lambda df, job: written.append(job) or keep(df, job))
     monkeypatch.setattr(near_duplicates, "CHUNK", 4)
     # Each line differs from the next by one word more, so its ends are linked only through those between.
     words, other = text_of(1, 60).split(" "), text_of(2, 60).split(" ")
     texts = [" ".join(other[:i] + words[i:]) for i in range(0, 40, 2)]
     found = passages.repeated_passages(documents(spark, texts)).where("paragraph").collect()
     assert {r.doc_id for r in found} == set(range(20)) and {r.first_doc_id for r in found} == {0}
-    assert len(parts["near-more-links"]) > 1
+    assert written.count("near-more-links") > 1
 
 
 def test_phrases_said_over_and_over_are_passages(spark):
