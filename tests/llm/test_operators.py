@@ -10,13 +10,14 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import bpe, components, fingerprints, language_model, lines, mixing, near_duplicates, passages, topk, toxicity, url_filter
 from quayside.llm.tables import keep, keep_all
-from quayside.llm.words import word_hashes
+from quayside.llm.words import word_hashes, words_and_lines
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,6 +193,41 @@ def test_edited_paragraphs_are_found_whole(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.first_doc_id, r.removed) for r in found} == expected
 
 
+def test_short_texts_are_cut_together_as_each_alone(monkeypatch):
+    lengths = [0, 1, 4, 5, 6, 7, 8, 13, 30, 200] * 4
+    texts = [text_of(i, n).replace(" w", "\n" * (i % 3) + " w", i % 5) for i, n in enumerate(lengths)]
+    texts += [None, "", " \n\n ", "\n", "again " * 50, "again " * 50, text_of(9, 20_000), text_of(10, 30)]
+    docs = pd.DataFrame({"doc_id": range(100, 100 + len(texts)), "text": texts})
+    alone = pd.concat([cut for i in range(len(docs)) for cut in passages._sign(iter([docs[i : i + 1]]))])
+    calls = []
+    monkeypatch.setattr(passages, "words_and_lines", lambda text: calls.append(text) or words_and_lines(text))
+    together = pd.concat(passages._sign(iter([docs])))
+    assert len(calls) < 5 and len(together) > 1000
+    order = ["doc_id", "paragraph", "first_word"]
+    pd.testing.assert_frame_equal(*(x.sort_values(order).reset_index(drop=True) for x in (alone, together)))
+
+
+def test_small_buckets_are_compared_together_as_each_alone():
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(2, 9, 60)
+    buckets, ids = np.repeat(np.arange(60), sizes), np.arange(sizes.sum())
+    groups = np.where(ids % 4 == 1, ids - 1, ids)
+    sets = np.empty(len(ids), object)
+    # Mostly the same shingles in all buckets, so only the bucket keeps their documents apart.
+    sets[:] = [np.flatnonzero(rng.random(12) < 0.9) for _ in ids]
+
+    def joined(links):
+        edges, parent = [*links, *zip(ids.tolist(), groups.tolist(), strict=True)], {}
+        for a, b in edges:
+            old, new = parent.get(a, a), parent.get(b, b)
+            parent = {i: new if parent.get(i, i) == old else parent.get(i, i) for i in ids.tolist()}
+        return {frozenset(i for i in parent if parent[i] == name) for name in parent.values()}
+
+    alone = [x for b in range(60) for own in [buckets == b] for x in near_duplicates._links_between(ids[own], groups[own], sets[own], 80)]
+    together = near_duplicates._links_in_buckets(buckets, ids, groups, sets, 80)
+    assert alone and joined(together) == joined(alone)
+
+
 def test_texts_with_similar_passages_are_read_in_parts(spark, monkeypatch):
     parts = []
     monkeypatch.setattr(near_duplicates, "keep_all", lambda tables, job: parts.extend(tables) or keep_all(parts, job))
