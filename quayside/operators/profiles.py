profile_versions: shuffle messages once and compare runs, not messages, across minutes

Symptom: the change history shuffled about 13 times its input: 804 MB written and 1043 MB read for 0.06 GB of messages.
Evidence: the plan moved all messages by id, again by person and minute, and again for each of three joins with per-minute summaries of the same messages, 19 shuffles in all.
Fix: messages go straight to their person and minute, where copies are removed and equal neighbours become one run; only the first run of a minute is compared with the minute before, and message counts come from places in the person's order instead of another grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1607 -> 1153 s, shuffle 8.22 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 470 -> 612 MB; at 6 GB of input CPU 6944 -> 4684 s, shuffle 49.74 -> 16.36 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 73 -> 64 s, peak JVM execution memory of a task 470 -> 545 MB; with hot keys, at 1 GB of input CPU 1587 -> 1153 s, shuffle 8.22 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 470 -> 646 MB.

@@ -7,7 +7,9 @@ bytes (up to tens of kilobytes each) never cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.decode import OK, PROFILE_FIELDS, classify, enable_duplicate_keys
@@ -20,12 +22,17 @@ from quayside.functions.normalize import email_domain, email_key, gender_norm, n
 SKETCH_BITS = 14
 
 
-def ok_profiles(archive: DataFrame, *extra: str) -> DataFrame:
-    """Distinct messages whose payload decodes as a profile (status ok)."""
+def ok_profiles(archive: DataFrame, *extra: str, derived: Sequence[Column] = (), near: Sequence[str] = ()) -> DataFrame:
+    """Distinct messages whose payload decodes as a profile (status ok).
+
+    ``derived`` columns are computed from the others. With ``near``,
+    messages equal in those columns come to the same task, so that grouping by
+    them afterwards needs no shuffle of its own.
+    """
     enable_duplicate_keys(archive.sparkSession)
     decoded = classify(archive.select(*MESSAGE_ID, "value", *extra))
-    ok = decoded.where(F.col("status") == OK).select(*MESSAGE_ID, *extra, *PROFILE_FIELDS)
-    return ok.distinct()
+    ok = decoded.where(F.col("status") == OK).select(*MESSAGE_ID, *extra, *PROFILE_FIELDS, *derived)
+    return (ok.repartition(*near) if near else ok).distinct()
 
 
 def profiles_not_carried(records: DataFrame, topic: DataFrame) -> DataFrame:
@@ -123,93 +130,81 @@ def record_landing_match(records: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _versioned(archive: DataFrame) -> DataFrame:
-    """Ok messages with email_key, decoded once for the several branches that read them."""
-    p = ok_profiles(archive, "timestamp").withColumn("email_key", email_key(F.col("email")))
-    return materialize(p.where(F.col("email_key").isNotNull()).drop("email"))
-
-
 # Ordering buckets for a person's messages: one UTC minute of message time.
 _VERSION_BUCKET_US = 60_000_000
 
 
+def _runs(archive: DataFrame) -> DataFrame:
+    """Runs of equal (name, gender, job_title) among a person's messages of one minute.
+
+    One row per run: its number ``run`` of ``runs`` in the minute, its values,
+    the ``last`` ones of the minute (null if it has no other run), its first
+    ``timestamp``, and the ``place`` of its first message among that minute's
+    ``size`` messages. One shuffle by person and minute serves both the removal
+    of copies and the ordering.
+    """
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(_VERSION_BUCKET_US))
+    person = [email_key(F.col("email")).alias("email_key"), minute.alias("_bucket")]
+    p = ok_profiles(archive, "timestamp", derived=person, near=["email_key", "_bucket"])
+    so_far = Window.partitionBy("email_key", "_bucket").orderBy("timestamp", *MESSAGE_ID)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = (
+        p.where(F.col("email_key").isNotNull())
+        .withColumn("vals", F.struct("name", "gender", "job_title"))
+        .withColumn("_starts", (~F.col("vals").eqNullSafe(F.lag("vals").over(so_far))).cast("int"))
+        .withColumn("last", F.last("vals").over(whole))
+        .withColumn("place", F.row_number().over(so_far))
+        .withColumn("size", F.count(F.lit(1)).over(whole))
+    )
+    numbered = placed.withColumn("run", F.sum("_starts").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.withColumn("runs", F.sum("_starts").over(whole)).where("_starts = 1")
+    last = F.when(F.col("runs") > 1, F.col("last")).alias("last")
+    return materialize(runs.select("email_key", "_bucket", "run", "runs", "vals", last, "timestamp", "place", "size"))
+
+
 def profile_versions(archive: DataFrame) -> DataFrame:
     """Change history per person: one row per run of equal (name, gender, job_title).
 
     Messages of one person are ordered by (timestamp, topic, partition,
     offset). A very active address (a test record resent all day) must not land
-    in one task, so the ordered scan runs in two levels: within each
-    (person, minute) bucket exactly, and across the per-bucket last values.
+    in one task, so runs are found within each (person, minute) bucket first.
+    Only the first run of each bucket is then compared with the bucket before,
+    and may turn out to go on from there. Later runs always start a version.
     """
-    p = _versioned(archive).withColumn(
-        "_bucket", F.floor(F.unix_micros("timestamp") / F.lit(_VERSION_BUCKET_US))
-    )
-    order = [F.col("timestamp"), F.col("topic"), F.col("partition"), F.col("offset")]
-    vals = F.struct("name", "gender", "job_title")
-    w_local = Window.partitionBy("email_key", "_bucket").orderBy(*order)
-    local = p.withColumn("_vals", vals).withColumn("_prev_local", F.lag("_vals").over(w_local)).withColumn(
-        "_is_first_local", F.row_number().over(w_local) == 1
-    )
-    # The last values of each bucket, carried to the next non-empty bucket.
-    last_of_bucket = (
-        p.groupBy("email_key", "_bucket")
-        .agg(F.max_by(vals, F.struct(*order)).alias("_last"))
-        .withColumn(
-            "_prev_bucket_last",
-            F.lag("_last").over(Window.partitionBy("email_key").orderBy("_bucket")),
-        )
-        .select("email_key", "_bucket", "_prev_bucket_last")
-    )
-    joined = local.join(last_of_bucket, ["email_key", "_bucket"], "left")
-    prev = F.when(F.col("_is_first_local"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_local"))
-    starts = joined.withColumn(
-        "_starts", prev.isNull() | ~F.col("_vals").eqNullSafe(prev)
-    )
-    # Version number = number of starts up to and including this message,
-    # again in two levels: within the bucket, plus starts in earlier buckets.
-    w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = starts.withColumn("_local_starts", F.sum(F.col("_starts").cast("int")).over(w_run))
-    bucket_starts = (
-        counted.groupBy("email_key", "_bucket")
-        .agg(F.sum(F.col("_starts").cast("int")).alias("_n"))
-        .withColumn(
-            "_before",
-            F.coalesce(
-                F.sum("_n").over(
-                    Window.partitionBy("email_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("email_key", "_bucket", "_before")
-    )
-    numbered = counted.join(bucket_starts, ["email_key", "_bucket"]).withColumn(
-        "version", (F.col("_before") + F.col("_local_starts")).cast("int")
-    )
-    versions = numbered.groupBy("email_key", "version").agg(
-        F.min_by(F.col("_vals"), F.struct(*order)).alias("_v"),
-        F.min("timestamp").alias("valid_from"),
-        F.count(F.lit(1)).alias("messages"),
-    )
-    # The next version's start, again without ordering all of a person's
-    # versions in one task: versions are bucketed by the minute they start.
-    with_next = next_in_group(
-        versions,
-        ["email_key"],
-        F.floor(F.unix_micros("valid_from") / F.lit(_VERSION_BUCKET_US)),
-        ["version"],
-        "valid_from",
-        "valid_to",
+    runs = _runs(archive)
+    # Ordered by a column that the result needs anyway, so that all uses of ``first`` read the same shuffle.
+    by_minute = Window.partitionBy("email_key").orderBy("timestamp")
+    earlier = by_minute.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = (
+        runs.where("run = 1")
+        .withColumns({"run": F.lit(1), "place": F.lit(1)})
+        .withColumn("_goes_on", F.col("vals").eqNullSafe(F.lag(F.coalesce("last", "vals")).over(by_minute)).cast("int"))
+        .withColumn("_versions", F.coalesce(F.sum(F.col("runs") - F.col("_goes_on")).over(earlier), F.lit(0)) - F.col("_goes_on"))
+        .withColumn("_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .withColumn("_messages", F.sum("size").over(whole))
+    )
+    counts = first.where("runs > 1").select("email_key", "_bucket", "_versions", "_before", "_messages")
+    later = runs.where("run > 1").join(counts, ["email_key", "_bucket"])
+    # A version has the messages from its own first one up to the next version's.
+    versions = first.where("_goes_on = 0").drop("_goes_on").unionByName(later).select(
+        "email_key",
+        "_bucket",
+        (F.col("_versions") + F.col("run")).cast("int").alias("version"),
+        "vals",
+        F.struct("timestamp", (F.col("_before") + F.col("place")).alias("place")).alias("_start"),
+        "_messages",
     )
+    with_next = next_in_group(versions, ["email_key"], F.col("_bucket"), ["version"], "_start", "_next")
     return with_next.select(
         "email_key",
         "version",
-        F.col("_v.name").alias("name"),
-        F.col("_v.gender").alias("gender"),
-        F.col("_v.job_title").alias("job_title"),
-        "valid_from",
-        "valid_to",
-        "messages",
+        "vals.name",
+        "vals.gender",
+        "vals.job_title",
+        F.col("_start.timestamp").alias("valid_from"),
+        F.col("_next.timestamp").alias("valid_to"),
+        (F.coalesce("_next.place", F.col("_messages") + 1) - F.col("_start.place")).alias("messages"),
     )
 
 
