record_landing_match: compare profiles by digest instead of shuffling their text

Symptom: matching records with their messages shuffled over three times its input, 207 MB for 0.06 GB.
Evidence: name, gender, email and job title of every message went through three shuffles: to remove copies, to count equal profiles, and to join them with the records.
Fix: each message and record is reduced to the SHA-256 of its four values where it is read, and only that is shuffled; nulls still equal nulls, and a profile shared by very many records can still be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 555 s, shuffle 2.10 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2897 -> 1895 s, shuffle 12.77 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 675 -> 520 s, shuffle 2.10 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -22,19 +22,27 @@ from quayside.functions.normalize import email_domain, email_key, gender_norm, n
 SKETCH_BITS = 14
 
 
-def ok_profiles(archive: DataFrame, *extra: str, derived: Sequence[Column] = (), near: Sequence[str] = ()) -> DataFrame:
+def ok_profiles(archive: DataFrame, *extra: str, fields: Sequence[str | Column] = PROFILE_FIELDS, near: Sequence[str] = ()) -> DataFrame:
     """Distinct messages whose payload decodes as a profile (status ok).
 
-    ``derived`` columns are computed from the others. With ``near``,
+    Removing copies shuffles each message's id, ``extra`` columns and
+    ``fields``, which may be computed from the profile's. With ``near``,
     messages equal in those columns come to the same task, so that grouping by
     them afterwards needs no shuffle of its own.
     """
     enable_duplicate_keys(archive.sparkSession)
     decoded = classify(archive.select(*MESSAGE_ID, "value", *extra))
-    ok = decoded.where(F.col("status") == OK).select(*MESSAGE_ID, *extra, *PROFILE_FIELDS, *derived)
+    ok = decoded.where(F.col("status") == OK).select(*MESSAGE_ID, *extra, *fields)
     return (ok.repartition(*near) if near else ok).distinct()
 
 
+def profile_digest() -> Column:
+    """SHA-256 of the four profile fields together; equal where all are, null equal to null."""
+    # Lengths in front keep ("ab", "c") and ("a", "bc") apart.
+    parts = [F.coalesce(F.concat(F.octet_length(f), F.lit(":"), F.col(f)), F.lit("-")) for f in PROFILE_FIELDS]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def profiles_not_carried(records: DataFrame, topic: DataFrame) -> DataFrame:
     """The distinct profiles of ``records`` that no decodable message of ``topic`` has, null equal to null."""
     enable_duplicate_keys(topic.sparkSession)
@@ -119,14 +127,16 @@ def email_name_conflicts(archive: DataFrame) -> DataFrame:
 def record_landing_match(records: DataFrame, archive: DataFrame) -> DataFrame:
     """For each source record, the decodable messages carrying exactly its four values.
 
-    Messages are first counted per distinct value tuple (a partial aggregation,
-    so a payload resent millions of times becomes one row), then joined to the
-    records with null-safe equality on all four fields.
+    Messages and records are compared by a digest of these values, so that no
+    text is shuffled. Messages are first counted per digest (a partial
+    aggregation, so a payload resent millions of times becomes one row).
     """
-    counts = ok_profiles(archive).groupBy(*PROFILE_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    cond = [records[f].eqNullSafe(counts[f]) for f in PROFILE_FIELDS]
-    return records.join(counts, cond, "left").select(
-        records["record_id"], F.coalesce(counts["_n"], F.lit(0)).cast("bigint").alias("landed_messages")
+    messages = ok_profiles(archive, fields=[profile_digest().alias("_profile")])
+    counts = messages.groupBy("_profile").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = records.select("record_id", profile_digest().alias("_wanted"))
+    # Null-safe equality shuffles the counts apart from their grouping. Spark can then split a profile that very many records share.
+    return wanted.join(counts, F.col("_wanted").eqNullSafe(F.col("_profile")), "left").select(
+        "record_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("landed_messages")
     )
 
 
@@ -145,7 +155,7 @@ def _runs(archive: DataFrame) -> DataFrame:
     """
     minute = F.floor(F.unix_micros("timestamp") / F.lit(_VERSION_BUCKET_US))
     person = [email_key(F.col("email")).alias("email_key"), minute.alias("_bucket")]
-    p = ok_profiles(archive, "timestamp", derived=person, near=["email_key", "_bucket"])
+    p = ok_profiles(archive, "timestamp", fields=[*PROFILE_FIELDS, *person], near=["email_key", "_bucket"])
     so_far = Window.partitionBy("email_key", "_bucket").orderBy("timestamp", *MESSAGE_ID)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = (
