@@ -264,10 +264,11 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = P
     same = signed.where("n_shingles > 0").groupBy("h1", "h2", "n_shingles")
     classes = keep(same.agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "near-classes")
 
+    # Repeated rows go before their sets are built: the join may have brought them together already, and texts take less room.
     links = link_classes(
         classes,
         _tables(classes),
-        lambda met: [shingle_sets(documents.join(met, "doc_id"), words).dropDuplicates(["doc_id"])],
+        lambda met: [shingle_sets(documents.join(met, "doc_id").dropDuplicates(["doc_id"]), words)],
         percent,
     )
     final = connected_components(links).withColumnsRenamed({"node": "first"})

@@ -165,6 +165,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_repeated_documents_are_cut_into_shingles_once(spark, monkeypatch):
+    cut, seen = near_duplicates.shingle_sets, []
+
+    def noted(docs, words):
+        seen.extend(r.doc_id for r in docs.select("doc_id").collect())
+        return cut(docs, words)
+
+    monkeypatch.setattr(near_duplicates, "shingle_sets", noted)
+    docs = documents(spark, [text_of(1, 200), text_of(1, 200) + " changed", text_of(2, 200)])
+    found = near_duplicates.group_near_duplicates(docs.union(docs), words=2).collect()
+    assert sorted(seen) == [0, 1]
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 2), (2, 2)]
+
+
 def test_passages_are_found_inside_lines(spark):
     shared = text_of(99, 60)
     texts = [f"{text_of(i, 40)} {shared} {text_of(i + 50, 30)}" if i % 2 else text_of(i, 120) for i in range(20)]
